@@ -34,7 +34,7 @@ def parse_day_first_date(c: Column | str, label: str = "date") -> Column:
     the value, whatever the session's ANSI setting. NULL stays NULL.
     """
     c = _col(c)
-    parsed = F.try_to_date(c, F.lit("d/M/yyyy"))
+    parsed = F.try_to_date(c, "d/M/yyyy")
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"not a calendar {label} (d/M/yyyy): "), c)),

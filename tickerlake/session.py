@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,21 +10,29 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that need to cut lineage or write a temporary table put it here, so
+    Jobs that cut lineage or write an intermediate table put it here, so
     every executor can reach it and a lost executor does not lose the data.
+    On a cluster the setting is required. A single-process ``local`` session
+    without it gets a fresh folder of its own, since there all tasks share one
+    file system.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"
-        )
+        if not _is_local(spark):
+            raise ValueError(f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="tickerlake-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused location under the shared root, unique to this call."""
     return f"{shared_root(spark)}/tickerlake/{label}-{uuid.uuid4().hex}"
-
