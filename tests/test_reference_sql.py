@@ -78,3 +78,17 @@ def test_job_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     root = data_dir(folder)
     assert_same_rows(job(spark, root), root, sql)
+
+
+STREAM_CASES = {
+    "stream_history_dedupe": (jobs.stream_history_dedupe, ref.STREAM_HISTORY_DEDUPE_SQL),
+    "stream_duplicate_prices": (jobs.stream_duplicate_prices, ref.STREAM_DUPLICATE_PRICES_SQL),
+    "stream_build_prices": (jobs.stream_build_prices, ref.STREAM_BUILD_PRICES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_matches_reference_sql(spark, name):
+    job, sql = STREAM_CASES[name]
+    root = data_dir("odd")
+    assert_same_rows(job(spark, root), root, sql)

@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake import schemas
+from tickerlake import schemas, streaming
 from tickerlake.plans import dividends as div
 from tickerlake.plans import etl, prices, quality, registry, returns, sectors
 from tickerlake.session import fresh_path, shared_root
@@ -402,3 +402,27 @@ def approx_sector_median_returns(spark: SparkSession, root: str) -> DataFrame:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder jobs write under (for inspection and tests)."""
     return shared_root(spark)
+
+
+# Streams over the landed bars.
+
+
+def _streamed(spark: SparkSession, root: str, keep: bool, count: bool) -> streaming.StreamTables:
+    s = Sources(spark, root)
+    tables = streaming.StreamTables(fresh_path(spark, "streams"))
+    streaming.run_bar_streams(
+        spark, f"{root.rstrip('/')}/price_history.parquet", s.listings, s.rates, tables, keep=keep, count=count
+    )
+    return tables
+
+
+def stream_history_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.read_kept_bars(spark, _streamed(spark, root, keep=True, count=False))
+
+
+def stream_duplicate_prices(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.read_duplicate_keys(spark, _streamed(spark, root, keep=False, count=True))
+
+
+def stream_build_prices(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.read_stream_prices(spark, _streamed(spark, root, keep=True, count=False))
