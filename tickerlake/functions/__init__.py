@@ -3,6 +3,8 @@
 from tickerlake.functions.columns import (
     calendar_part,
     compounded_percent,
+    growth,
+    growth_to_percent,
     iso_date,
     nan_to_null,
     parse_day_first_date,
@@ -14,6 +16,8 @@ from tickerlake.functions.columns import (
 __all__ = [
     "calendar_part",
     "compounded_percent",
+    "growth",
+    "growth_to_percent",
     "iso_date",
     "nan_to_null",
     "parse_day_first_date",

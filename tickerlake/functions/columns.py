@@ -88,14 +88,25 @@ def running(*keys: str, order: str = "date") -> WindowSpec:
     )
 
 
-def compounded_percent(variation: Column | str, frame: WindowSpec) -> Column:
-    """Running compounded return in percent over ``frame``.
+def growth(variation: Column | str, frame: WindowSpec) -> Column:
+    """Running product of ``1 + variation`` over the non-null variations of ``frame``.
+
+    ``F.product`` multiplies in frame order and handles zero and negative
+    factors, which ``exp(sum(log(x)))`` would not.
+    """
+    return F.product(_col(variation) + F.lit(1.0)).over(frame)
+
 
-    ``(prod(1 + v) - 1) * 100`` over the non-null variations of the frame. NULL
-    on rows whose own variation is NULL and where the product is NaN
-    (0 times Infinity). ``F.product`` multiplies in frame order and handles zero
-    and negative factors, which ``exp(sum(log(x)))`` would not.
+def growth_to_percent(variation: Column | str, growth_value: Column | str) -> Column:
+    """Compounded return in percent from a running growth factor.
+
+    ``(growth - 1) * 100``; NULL on rows whose own variation is NULL and where
+    the growth is NaN (0 times Infinity).
     """
-    v = _col(variation)
-    growth = F.product(v + F.lit(1.0)).over(frame)
-    return F.when(v.isNotNull() & ~F.isnan(growth), (growth - F.lit(1.0)) * F.lit(100.0))
+    v, g = _col(variation), _col(growth_value)
+    return F.when(v.isNotNull() & ~F.isnan(g), (g - F.lit(1.0)) * F.lit(100.0))
+
+
+def compounded_percent(variation: Column | str, frame: WindowSpec) -> Column:
+    """Running compounded return in percent over ``frame`` (see ``growth``)."""
+    return growth_to_percent(variation, growth(variation, frame))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.columns import calendar_part, compounded_percent, iso_date, price_ratio
+from tickerlake.functions.columns import calendar_part, growth, growth_to_percent, iso_date, price_ratio
 from tickerlake.operators.dedupe import duplicate_rows, keep_first
 from tickerlake.sources.landed import BENCHMARK_TICKER
 
@@ -128,7 +128,14 @@ def with_returns(
         .orderBy("month", "date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    result = stepped.select(
+    grown = stepped.select(
+        "*",
+        growth("daily_variation", month_to_date).alias("_month_growth"),
+        growth("daily_variation", year_to_date).alias("_year_growth"),
+    )
+    # The windows leave each partition sorted by (ticker, year, month, date),
+    # which is (ticker, date) order, so the ordered output needs no extra sort.
+    return grown.select(
         "date",
         "ticker",
         "close",
@@ -139,10 +146,9 @@ def with_returns(
         "year",
         "month",
         "day",
-        compounded_percent("daily_variation", month_to_date).alias("month_accumulated_variation"),
-        compounded_percent("daily_variation", year_to_date).alias("year_accumulated_variation"),
+        growth_to_percent("daily_variation", "_month_growth").alias("month_accumulated_variation"),
+        growth_to_percent("daily_variation", "_year_growth").alias("year_accumulated_variation"),
     )
-    return result.sortWithinPartitions("ticker", "date") if ordered else result
 
 
 def format_prices(prices: DataFrame) -> DataFrame:
