@@ -10,6 +10,7 @@ spaces are kept, NULL is an empty unquoted field while an empty string is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -25,9 +26,14 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# On read, Spark turns a quoted empty field into ``emptyValue`` and then into
+# NULL when that equals ``nullValue``; a control character that never occurs in
+# text keeps empty strings apart from NULLs, and is mapped back to "" below.
+EMPTY_MARK = "\u0000"
+
 READ_OPTIONS = {
     **CSV_OPTIONS,
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARK,
     "multiLine": "true",
     "mode": "FAILFAST",
     "enforceSchema": "false",
@@ -56,4 +62,12 @@ def read_staged(spark: SparkSession, root: str, name: str, schema: T.StructType)
     The header must name the declared columns; a malformed record fails the
     read instead of turning into NULLs.
     """
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(dataset_path(root, name))
+    raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(dataset_path(root, name))
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
