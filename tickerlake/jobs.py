@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake import schemas, streaming
 from tickerlake.plans import dividends as div
 from tickerlake.plans import etl, prices, quality, registry, returns, sectors
-from tickerlake.session import fresh_path, shared_root
+from tickerlake.session import fresh_path, materialize, shared_root
 from tickerlake.sinks.tables import replace_table, schema_violations as violations_of, write_report
 from tickerlake.sources import landed, staging
 
@@ -75,15 +75,19 @@ class Sources:
 
     @cached_property
     def members(self) -> DataFrame:
-        return registry.sector_members(self.registry)
+        """Sector memberships, materialised: several branches of a sector job read them."""
+        return materialize(registry.sector_members(self.registry))
 
     @cached_property
     def period_returns(self) -> DataFrame:
-        return returns.period_returns(self.prices)
+        """One row per ticker and year, materialised once so that the benchmark
+        lookups and the asset branches do not each recompute the price table."""
+        return materialize(returns.period_returns(self.prices))
 
     @cached_property
     def monthly_returns(self) -> DataFrame:
-        return returns.monthly_returns(self.prices)
+        """One row per ticker and month, materialised like the period returns."""
+        return materialize(returns.monthly_returns(self.prices))
 
     @cached_property
     def excess_returns(self) -> DataFrame:

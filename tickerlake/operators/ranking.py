@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.session import materialize
+
 Order = Sequence[tuple[str, bool]]
 
 SALT_BUCKETS = 64
@@ -127,8 +129,10 @@ def position_within(
     inside its range plus the row counts of the ranges before it; the
     approximate cut points affect only balance, never the result. With
     ``size`` the group's row count is added under that name. Groups compare
-    NULL-safely.
+    NULL-safely. The input is read by three branches (cut points, row
+    numbers, range sizes), so it is materialised once first.
     """
+    df = materialize(df)
     group = list(group)
     if not group:
         df = df.withColumn("_all", F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -36,3 +36,17 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused location under the shared root, unique to this call."""
     return f"{shared_root(spark)}/tickerlake/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for small intermediate results (one row per ticker and year, per
+    sector member) that several branches of a plan read: without it each
+    branch would recompute the whole lineage down to the raw bars, since
+    branches pruned to different columns do not share exchanges. The
+    checkpoint is reliable storage, so a lost executor does not force a
+    recomputation either.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
