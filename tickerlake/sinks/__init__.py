@@ -1,5 +1,6 @@
 """Schema validation and whole-table replacement of the published tables."""
 
+from tickerlake.sinks.dictionary import DICTIONARY_SCHEMA, create_documented_table, data_dictionary
 from tickerlake.sinks.tables import (
     SchemaViolation,
     check_schema,
@@ -8,4 +9,13 @@ from tickerlake.sinks.tables import (
     write_report,
 )
 
-__all__ = ["SchemaViolation", "check_schema", "replace_table", "schema_violations", "write_report"]
+__all__ = [
+    "DICTIONARY_SCHEMA",
+    "SchemaViolation",
+    "check_schema",
+    "create_documented_table",
+    "data_dictionary",
+    "replace_table",
+    "schema_violations",
+    "write_report",
+]

@@ -6,6 +6,7 @@ from tickerlake.sources.landed import (
     parse_profiles,
     profile_validity,
     read_landed,
+    read_rate_json,
     scan_history,
     scan_listings,
     scan_profiles,
@@ -19,6 +20,7 @@ __all__ = [
     "parse_profiles",
     "profile_validity",
     "read_landed",
+    "read_rate_json",
     "read_staged",
     "scan_history",
     "scan_listings",

@@ -163,3 +163,18 @@ def scan_history(
         nan_to_null("Close").alias("close"),
         nan_to_null("Volume").alias("volume"),
     )
+
+
+RATE_JSON_SCHEMA = "data string, valor string"
+
+
+def read_rate_json(spark: SparkSession, path: str, series_code: int = BENCHMARK_SERIES) -> DataFrame:
+    """Read a saved rate-series extract (a JSON array of ``{"data", "valor"}`` records).
+
+    ``valor`` is read as text: the series publishes numbers as quoted strings,
+    and a quoted number read as a double would silently become NULL. The
+    records are tagged with ``series_code`` so they feed ``normalize_rates``
+    and ``scan_rate_series`` like the landed table.
+    """
+    records = spark.read.schema(RATE_JSON_SCHEMA).option("multiLine", True).json(path)
+    return records.select(F.lit(series_code).cast("bigint").alias("series_code"), "data", "valor")
