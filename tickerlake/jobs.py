@@ -62,7 +62,7 @@ class Sources:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return prices.dedupe_prices(self.stacked)
+        return prices.kept_landed_prices(self.table("price_history"), self.listings, self.rates)
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -189,7 +189,7 @@ def dedupe_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def build_prices(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return prices.build_prices(s.history, s.rates)
+    return prices.build_landed_prices(s.table("price_history"), s.listings, s.rates)
 
 
 def prev_close(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +239,8 @@ def replace_prices_table(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return etl.publish_tables(s.registry, prices.build_prices(s.history, s.rates), fresh_path(spark, "tables"))
+    table = prices.build_landed_prices(s.table("price_history"), s.listings, s.rates)
+    return etl.publish_tables(s.registry, table, fresh_path(spark, "tables"))
 
 
 def full_etl(spark: SparkSession, root: str) -> DataFrame:

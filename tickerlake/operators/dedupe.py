@@ -20,6 +20,7 @@ def keep_first(
     keys: Sequence[str],
     order: str = "seq",
     fallback_order: Column | None = None,
+    order_nullable: bool = True,
 ) -> DataFrame:
     """One whole row per key: the row with the smallest ``order``.
 
@@ -29,11 +30,16 @@ def keep_first(
     ``fallback_order`` wins (by default a hash of the row, so the choice is
     deterministic). Each output column is a ``min_by`` with a fixed-width
     buffer, which keeps the aggregation hash-based with a map-side combine.
-    The result is idempotent: applying it twice gives the same rows.
+    The result is idempotent: applying it twice gives the same rows. With
+    ``order_nullable=False`` the caller guarantees ``order`` is never NULL
+    and the fallback aggregates are left out.
     """
     keys = list(keys)
     values = [c for c in df.columns if c not in keys]
     ordered = F.col(order)
+    if not order_nullable:
+        grouped = df.groupBy(*keys).agg(*[F.min_by(F.col(c), ordered).alias(f"_o_{c}") for c in values])
+        return grouped.select(*[F.col(c) if c in keys else F.col(f"_o_{c}").alias(c) for c in df.columns])
     if fallback_order is None:
         fallback_order = F.xxhash64(*[F.col(c) for c in values])
     unordered = F.when(ordered.isNull(), fallback_order)

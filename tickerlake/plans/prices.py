@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.columns import calendar_part, growth, growth_to_percent, iso_date, price_ratio
+import datetime as dt
+
+from tickerlake.functions.columns import calendar_part, growth, growth_to_percent, iso_date, nan_to_null, price_ratio
 from tickerlake.operators.dedupe import duplicate_rows, keep_first
-from tickerlake.sources.landed import BENCHMARK_TICKER
+from tickerlake.sources.landed import BENCHMARK_TICKER, START_DATE, listed_tickers
 
 HISTORY_SOURCE = "history"
 RATES_SOURCE = "rates"
@@ -81,6 +83,53 @@ def dedupe_prices(stacked: DataFrame) -> DataFrame:
     return kept.select("date", "ticker", "close", "volume", "daily_variation", "seq")
 
 
+def kept_landed_prices(
+    price_history: DataFrame,
+    listings: DataFrame,
+    rates: DataFrame,
+    start: dt.date = START_DATE,
+    benchmark: str = BENCHMARK_TICKER,
+) -> DataFrame:
+    """``dedupe_prices`` of the scanned bars and the rates, planned for skewed raw bars.
+
+    The same rows as ``dedupe_prices(union_prices(scan_history(...), rates))``,
+    in a different order of work: bars from ``start`` are deduplicated first,
+    combined map-side, and only then joined to the listed tickers. A ticker
+    polled many times a day therefore reaches the join as one row per day,
+    whether the listed side is broadcast or shuffled; joining first would
+    shuffle every raw delivery by ticker, putting all of a hot ticker's rows in
+    one task. An inner join to the distinct listed tickers is used because a
+    semi join would be pushed back below the aggregation. Rate rows are added
+    for the dates on which no bar of the benchmark ticker exists ("history
+    before rates").
+    """
+    bars = price_history.where(F.col("Date") >= F.lit(start)).select(
+        "seq",
+        F.col("Date").alias("date"),
+        F.col("Ticker").alias("ticker"),
+        nan_to_null("Close").alias("close"),
+        nan_to_null("Volume").alias("volume"),
+    )
+    # seq is never NULL in landed bars, so the keep-first needs no fallback order.
+    firsts = keep_first(bars, ["date", "ticker"], order="seq", order_nullable=False)
+    listed = listed_tickers(listings).distinct()
+    kept_bars = firsts.join(listed, "ticker", "inner")
+    benchmark_days = kept_bars.where(F.col("ticker") == F.lit(benchmark)).select("date", "ticker")
+    rate_rows = rates.join(benchmark_days, ["date", "ticker"], "left_anti")
+    return kept_bars.select(
+        "date", "ticker", "close", "volume", F.lit(None).cast("double").alias("daily_variation"), "seq"
+    ).unionByName(
+        rate_rows.select(
+            "date",
+            "ticker",
+            F.lit(None).cast("double").alias("close"),
+            F.lit(None).cast("double").alias("volume"),
+            "daily_variation",
+            F.lit(None).cast("bigint").alias("seq"),
+        )
+    )
+
+
 def with_returns(
     kept: DataFrame, benchmark: str = BENCHMARK_TICKER, ordered: bool = False
 ) -> DataFrame:
@@ -92,9 +141,11 @@ def with_returns(
     benchmark keeps its given rate as ``daily_variation`` and a factor of 1.
     Month- and year-to-date returns compound the non-null variations in percent.
 
-    With ``ordered`` the rows are range-partitioned by ticker instead of
-    hash-partitioned, so the single shuffle that feeds the windows also leaves
-    the output globally ordered by ticker and date.
+    Without ``ordered`` Spark adds the hash exchange on ``ticker`` the windows
+    need, or reuses the input's partitioning when it is already by ticker
+    (after a shuffled join on ticker). With ``ordered`` the rows are
+    range-partitioned by ticker instead, so the single shuffle that feeds the
+    windows also leaves the output globally ordered by ticker and date.
     """
     staged = kept.select(
         "date",
@@ -106,7 +157,8 @@ def with_returns(
         calendar_part("month", "date").alias("month"),
         calendar_part("day", "date").alias("day"),
     )
-    staged = staged.repartitionByRange("ticker") if ordered else staged.repartition("ticker")
+    if ordered:
+        staged = staged.repartitionByRange("ticker")
     by_ticker = Window.partitionBy("ticker").orderBy("year", "month", "date")
     stepped = staged.withColumn("prev_close", F.lag("close").over(by_ticker))
     ratio = price_ratio("close", "prev_close")
@@ -164,5 +216,13 @@ def price_table(
 
 
 def build_prices(history: DataFrame, rates: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
-    """The published price table, ordered by ticker and then date."""
+    """The published price table from scanned bars, ordered by ticker and then date."""
     return format_prices(price_table(history, rates, benchmark, ordered=True))
+
+
+def build_landed_prices(
+    price_history: DataFrame, listings: DataFrame, rates: DataFrame, benchmark: str = BENCHMARK_TICKER
+) -> DataFrame:
+    """The published price table straight from the landed bars (see ``kept_landed_prices``)."""
+    kept = kept_landed_prices(price_history, listings, rates, benchmark=benchmark)
+    return format_prices(with_returns(kept, benchmark, ordered=True))
