@@ -22,7 +22,10 @@ def _plan(df) -> str:
 def test_price_table_uses_two_shuffles_and_one_sort(spark):
     plan = _plan(jobs.build_prices(spark, data_dir("sf0.01")))
     main = plan.split("BroadcastExchange")[0]
-    assert len(re.findall(r"Exchange (hashpartitioning|rangepartitioning)\(date#\d+, ticker", plan)) == 1
+    # One keep-first shuffle for the bars, and one for the benchmark's own bars,
+    # whose scan is reduced to that ticker by a pushed filter.
+    assert len(re.findall(r"Exchange hashpartitioning\(date#\d+, ticker", plan)) == 2
+    assert "EqualTo(Ticker,CDI)" in plan
     assert len(re.findall(r"Exchange rangepartitioning\(ticker", plan)) == 1
     assert len(re.findall(r"\+- Sort \[", main)) == 1
     assert plan.count("Window [") == 3
