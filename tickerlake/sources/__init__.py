@@ -2,6 +2,7 @@
 
 from tickerlake.sources.landed import (
     listed_tickers,
+    lower_case_columns,
     normalize_rates,
     parse_profiles,
     profile_validity,
@@ -16,6 +17,7 @@ from tickerlake.sources.staging import read_staged, stage_dataset
 
 __all__ = [
     "listed_tickers",
+    "lower_case_columns",
     "normalize_rates",
     "parse_profiles",
     "profile_validity",

@@ -143,6 +143,11 @@ def scan_profiles(company_profiles: DataFrame, listings: DataFrame) -> DataFrame
     return parse_profiles(requested)
 
 
+def lower_case_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to lower case (``Date`` -> ``date``)."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
 def scan_history(
     price_history: DataFrame, listings: DataFrame, start: dt.date | str = START_DATE
 ) -> DataFrame:
@@ -156,12 +161,9 @@ def scan_history(
     bars = price_history.where(F.col("Date") >= _as_date(start)).join(
         listed_tickers(listings).withColumnRenamed("ticker", "Ticker"), "Ticker", "left_semi"
     )
-    return bars.select(
-        "seq",
-        F.col("Date").alias("date"),
-        F.col("Ticker").alias("ticker"),
-        nan_to_null("Close").alias("close"),
-        nan_to_null("Volume").alias("volume"),
+    named = lower_case_columns(bars.select("seq", "Date", "Ticker", "Close", "Volume"))
+    return named.select(
+        "seq", "date", "ticker", nan_to_null("close").alias("close"), nan_to_null("volume").alias("volume")
     )
 
 
