@@ -332,6 +332,10 @@ def daily_market_breadth(spark: SparkSession, root: str) -> DataFrame:
     return returns.daily_market_breadth(Sources(spark, root).prices)
 
 
+def max_drawdown_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return returns.max_drawdown_by_year(Sources(spark, root).prices)
+
+
 def approx_return_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return returns.approx_return_percentiles(Sources(spark, root).period_returns, QUESTION_YEAR)
 

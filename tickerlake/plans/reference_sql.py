@@ -377,3 +377,13 @@ STREAM_DUPLICATE_PRICES_SQL = _with(_LISTINGS, _HISTORY) + """SELECT date, ticke
 FROM history GROUP BY date, ticker HAVING count(*) >= 2"""
 
 STREAM_BUILD_PRICES_SQL = BUILD_PRICES_SQL
+
+MAX_DRAWDOWN_BY_YEAR_SQL = _PRICE_SQL + """, peaked AS (
+  SELECT ticker, year, date, close,
+         max(close) OVER (PARTITION BY ticker, year ORDER BY date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM prices WHERE ticker <> 'CDI' AND close IS NOT NULL),
+falls AS (SELECT *, (close / peak - 1) * 100 AS drawdown FROM peaked WHERE peak > 0)
+SELECT ticker, year, drawdown AS max_drawdown, date AS trough_date, peak AS peak_close, close AS trough_close
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY drawdown, date) AS rn FROM falls)
+WHERE rn = 1"""

@@ -10,7 +10,7 @@ calendar, never by the number of assets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import iso_date
@@ -198,3 +198,35 @@ def approx_return_percentiles(
     labels = F.array(*[F.lit(p) for p in percentiles])
     exploded = summary.select(F.posexplode("_q").alias("_i", "value"))
     return exploded.select(F.element_at(labels, F.col("_i") + 1).cast("int").alias("percentile"), "value")
+
+
+def max_drawdown_by_year(prices: DataFrame, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
+    """Per asset and year, the deepest fall of the close below its running peak, in percent.
+
+    Over the asset's rows of the year with a known close, in date order, the
+    running peak is the highest close so far and the drawdown is
+    ``(close / peak - 1) * 100`` (not defined while the peak is not positive).
+    ``max_drawdown`` is the lowest drawdown (0 when the close never falls),
+    ``trough_date`` the earliest day it is reached, and ``peak_close`` and
+    ``trough_close`` the peak and the close on that day. The running peak
+    uses the same ticker-and-year window order as the year-to-date returns,
+    and the pick per year is an aggregation of ordered structs.
+    """
+    known = prices.where((F.col("ticker") != F.lit(benchmark)) & F.col("close").isNotNull())
+    so_far = Window.partitionBy("ticker", "year").orderBy("month", "date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    peaked = known.withColumn("_peak", F.max("close").over(so_far))
+    drawdown = F.when(F.col("_peak") > 0, (F.col("close") / F.col("_peak") - F.lit(1.0)) * F.lit(100.0))
+    falls = peaked.withColumn("_drawdown", drawdown).where(F.col("_drawdown").isNotNull())
+    deepest = falls.groupBy("ticker", "year").agg(
+        F.min(F.struct("_drawdown", "date", "_peak", "close")).alias("_deepest")
+    )
+    return deepest.select(
+        "ticker",
+        "year",
+        F.col("_deepest._drawdown").alias("max_drawdown"),
+        F.col("_deepest.date").alias("trough_date"),
+        F.col("_deepest._peak").alias("peak_close"),
+        F.col("_deepest.close").alias("trough_close"),
+    )
