@@ -172,7 +172,10 @@ def _price_batch(tables: StreamTables, benchmark: str):
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         _write_batch(changed, tables.kept, batch_id)
-        touched = changed.select("ticker").distinct()
+        # Read the written changes back instead of reusing ``changed``, which
+        # would run the stateful aggregation of this batch a second time.
+        written = spark.read.parquet(f"{tables.kept}/{BATCH}={batch_id}")
+        touched = written.select("ticker").distinct()
         kept = read_kept_bars(spark, tables, up_to=batch_id).join(touched, "ticker", "left_semi")
         stacked = union_prices(kept, _empty(spark, schemas.RATES))
         _write_batch(format_prices(with_returns(stacked, benchmark)), tables.prices, batch_id)
