@@ -9,7 +9,7 @@ import pytest
 from tests.compare import duckdb_rows
 from tests.conftest import data_dir
 from tickerlake import jobs
-from tickerlake.plans import reference_sql as ref
+from tickerlake.plans import duckdb_sql as ref
 
 EXACT_ACTIVE = """SELECT CAST(year("Date") AS BIGINT) AS year, CAST(month("Date") AS BIGINT) AS month,
   count(*) AS rows, count(DISTINCT "Ticker") AS active
@@ -47,14 +47,10 @@ def test_return_percentiles_within_one_percent_of_rank(spark, folder):
         assert _within_rank(value, values, j), (p, value)
 
 
-SECTOR_RETURNS = ref._SECTOR_SQL + """SELECT m.sector, r.period_return
-FROM members m JOIN period_returns r ON m.ticker = r.ticker AND r.year = 2022"""
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sector_medians_within_one_percent_of_rank(spark, folder):
     root = data_dir(folder)
-    _, rows = duckdb_rows(root, SECTOR_RETURNS)
+    _, rows = duckdb_rows(root, ref.SECTOR_MEMBER_RETURNS_SQL)
     by_sector: dict = {}
     for sector, value in rows:
         by_sector.setdefault(sector, []).append(value)

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job that has DuckDB SQL stating its result returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tickerlake import jobs
-from tickerlake.plans import reference_sql as ref
+from tickerlake.plans import duckdb_sql as ref
 
 CASES = {
     "scan_listings": (jobs.scan_listings, ref.SCAN_LISTINGS_SQL),
@@ -75,7 +75,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_sql(spark, name, folder):
     job, sql = CASES[name]
     root = data_dir(folder)
     assert_same_rows(job(spark, root), root, sql)
@@ -89,7 +89,7 @@ STREAM_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(STREAM_CASES))
-def test_stream_matches_reference_sql(spark, name):
+def test_stream_matches_its_sql(spark, name):
     job, sql = STREAM_CASES[name]
     root = data_dir("odd")
     assert_same_rows(job(spark, root), root, sql)

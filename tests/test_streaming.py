@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tickerlake import jobs, streaming
-from tickerlake.plans import reference_sql as ref
+from tickerlake.plans import duckdb_sql as ref
 from tickerlake.sources.landed import read_landed
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, for checking them against a second engine.
+"""The jobs' results stated as DuckDB SQL, for checking them against a second engine.
 
 Each constant is one self-contained DuckDB query over the landed tables,
 registered as views under their own names (``rate_records``,
@@ -387,3 +387,6 @@ falls AS (SELECT *, (close / peak - 1) * 100 AS drawdown FROM peaked WHERE peak
 SELECT ticker, year, drawdown AS max_drawdown, date AS trough_date, peak AS peak_close, close AS trough_close
 FROM (SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY drawdown, date) AS rn FROM falls)
 WHERE rn = 1"""
+
+SECTOR_MEMBER_RETURNS_SQL = _SECTOR_SQL + """SELECT m.sector, r.period_return
+FROM members m JOIN period_returns r ON m.ticker = r.ticker AND r.year = 2022"""
