@@ -48,6 +48,11 @@ class Sources:
     def profiles(self) -> DataFrame:
         return landed.scan_profiles(self.table("company_profiles"), self.listings)
 
+    @cached_property
+    def bars(self) -> DataFrame:
+        """Bars from the start date of every ticker; joined to listings only after aggregating."""
+        return landed.landed_bars(self.table("price_history"))
+
     @cached_property
     def history(self) -> DataFrame:
         return landed.scan_history(self.table("price_history"), self.listings)
@@ -180,7 +185,8 @@ def union_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_prices(spark: SparkSession, root: str) -> DataFrame:
-    return prices.duplicate_prices(Sources(spark, root).stacked)
+    s = Sources(spark, root)
+    return prices.duplicate_landed_prices(s.table("price_history"), s.listings, s.rates)
 
 
 def dedupe_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +257,9 @@ def full_etl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quote_revisions(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quote_revisions(Sources(spark, root).history)
+    s = Sources(spark, root)
+    revised = quality.quote_revisions(s.bars)
+    return revised.join(landed.listed_tickers(s.listings).distinct(), "ticker", "inner").select(*revised.columns)
 
 
 def price_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +268,7 @@ def price_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def listings_without_history(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return quality.listings_without_history(s.first_listings, s.history)
+    return quality.listings_without_history(s.first_listings, s.bars)
 
 
 def history_orphans(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +278,7 @@ def history_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return quality.registry_coverage(s.first_listings, s.profiles, s.history, s.dividends)
+    return quality.registry_coverage(s.first_listings, s.profiles, s.bars, s.dividends)
 
 
 def benchmark_calendar_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
-from tickerlake.functions.columns import calendar_part, growth, growth_to_percent, iso_date, nan_to_null, price_ratio
-from tickerlake.operators.dedupe import duplicate_rows, keep_first
-from tickerlake.sources.landed import BENCHMARK_TICKER, START_DATE, listed_tickers
+from tickerlake.functions.columns import calendar_part, growth, growth_to_percent, iso_date, price_ratio
+from tickerlake.operators.dedupe import count_copies, duplicate_rows, keep_first
+from tickerlake.sources.landed import BENCHMARK_TICKER, START_DATE, landed_bars, listed_tickers
 
 HISTORY_SOURCE = "history"
 RATES_SOURCE = "rates"
@@ -72,6 +72,26 @@ def duplicate_prices(stacked: DataFrame) -> DataFrame:
     return duplicate_rows(stacked, ["date", "ticker"]).select("date", "ticker", "seq", "copies")
 
 
+def duplicate_landed_prices(
+    price_history: DataFrame, listings: DataFrame, rates: DataFrame, start: dt.date = START_DATE
+) -> DataFrame:
+    """``duplicate_prices`` of the scanned bars and the rates, counted before the listing join.
+
+    Copies per key are counted on the raw bars from ``start`` (combined
+    map-side), restricted to listed tickers, added to the rate rows' counts,
+    and the repeated keys are joined back to the bar and rate rows. The rows of
+    a very frequent key are spread over tasks by adaptive skew-join splitting.
+    """
+    bars = landed_bars(price_history, start).select("date", "ticker", "seq")
+    listed = listed_tickers(listings).distinct()
+    bar_counts = count_copies(bars, ["date", "ticker"]).join(listed, "ticker", "inner")
+    rate_rows = rates.select("date", "ticker", F.lit(None).cast("bigint").alias("seq"))
+    counts = bar_counts.unionByName(count_copies(rate_rows, ["date", "ticker"]))
+    repeated = counts.groupBy("date", "ticker").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 1)
+    rows = bars.unionByName(rate_rows)
+    return rows.join(repeated, ["date", "ticker"], "inner").select("date", "ticker", "seq", "copies")
+
+
 def dedupe_prices(stacked: DataFrame) -> DataFrame:
     """One whole row per ``(date, ticker)``: history rows first, then the smallest ``seq``.
 
@@ -103,13 +123,7 @@ def kept_landed_prices(
     for the dates on which no bar of the benchmark ticker exists ("history
     before rates").
     """
-    bars = price_history.where(F.col("Date") >= F.lit(start)).select(
-        "seq",
-        F.col("Date").alias("date"),
-        F.col("Ticker").alias("ticker"),
-        nan_to_null("Close").alias("close"),
-        nan_to_null("Volume").alias("volume"),
-    )
+    bars = landed_bars(price_history, start)
     # seq is never NULL in landed bars, so the keep-first needs no fallback order.
     firsts = keep_first(bars, ["date", "ticker"], order="seq", order_nullable=False)
     listed = listed_tickers(listings).distinct()

@@ -1,6 +1,7 @@
 """Scans of the landed market data and the CSV staging format."""
 
 from tickerlake.sources.landed import (
+    landed_bars,
     listed_tickers,
     lower_case_columns,
     normalize_rates,
@@ -16,6 +17,7 @@ from tickerlake.sources.landed import (
 from tickerlake.sources.staging import read_staged, stage_dataset
 
 __all__ = [
+    "landed_bars",
     "listed_tickers",
     "lower_case_columns",
     "normalize_rates",

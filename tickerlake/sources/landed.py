@@ -148,6 +148,20 @@ def lower_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
+def landed_bars(price_history: DataFrame, start: dt.date | str = START_DATE) -> DataFrame:
+    """Bars from ``start`` on, of every ticker, with lower-case names and NaN as NULL.
+
+    Jobs that aggregate bars per key or per ticker start from this and join
+    the (much smaller) aggregate to the listed tickers afterwards, so repeated
+    deliveries are combined map-side before any shuffle by ticker.
+    """
+    since = price_history.where(F.col("Date") >= _as_date(start))
+    named = lower_case_columns(since.select("seq", "Date", "Ticker", "Close", "Volume"))
+    return named.select(
+        "seq", "date", "ticker", nan_to_null("close").alias("close"), nan_to_null("volume").alias("volume")
+    )
+
+
 def scan_history(
     price_history: DataFrame, listings: DataFrame, start: dt.date | str = START_DATE
 ) -> DataFrame:
@@ -158,12 +172,8 @@ def scan_history(
     The date filter compares the stored column, so Parquet statistics prune
     row groups.
     """
-    bars = price_history.where(F.col("Date") >= _as_date(start)).join(
-        listed_tickers(listings).withColumnRenamed("ticker", "Ticker"), "Ticker", "left_semi"
-    )
-    named = lower_case_columns(bars.select("seq", "Date", "Ticker", "Close", "Volume"))
-    return named.select(
-        "seq", "date", "ticker", nan_to_null("close").alias("close"), nan_to_null("volume").alias("volume")
+    return landed_bars(price_history, start).join(listed_tickers(listings), "ticker", "left_semi").select(
+        "seq", "date", "ticker", "close", "volume"
     )
 
 
