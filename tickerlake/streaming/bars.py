@@ -30,9 +30,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.functions.columns import nan_to_null
 from tickerlake.plans.prices import PRICE_COLUMNS, dedupe_prices, format_prices, union_prices, with_returns
-from tickerlake.sources.landed import START_DATE, listed_tickers
+from tickerlake.sources.landed import START_DATE, landed_bars, listed_tickers
 
 BATCH = "batch_id"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -79,25 +78,20 @@ def stream_source_path(path: str) -> str:
 def bar_stream(
     spark: SparkSession,
     price_history_path: str,
-    listings: DataFrame,
     start: dt.date = START_DATE,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming scan of landed bars: listed tickers from ``start`` on, lower-case names, NaN as NULL."""
+    """Streaming scan of landed bars from ``start`` on, lower-case names, NaN as NULL.
+
+    The stream is not restricted to listed tickers: the stateful aggregations
+    combine repeated deliveries first, and each micro-batch's changed keys are
+    joined to the listings afterwards, so a hot ticker is never shuffled raw.
+    """
     reader = spark.readStream.schema(schemas.PRICE_HISTORY)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(stream_source_path(price_history_path))
-    # Stream-static semi join: the listed tickers are a static key set.
-    listed = listed_tickers(listings).distinct().withColumnRenamed("ticker", "Ticker")
-    bars = raw.where(F.col("Date") >= F.lit(start)).join(listed, "Ticker", "left_semi")
-    return bars.select(
-        "seq",
-        F.col("Date").alias("date"),
-        F.col("Ticker").alias("ticker"),
-        nan_to_null("Close").alias("close"),
-        nan_to_null("Volume").alias("volume"),
-    )
+    return landed_bars(raw, start)
 
 
 def _kept_state(bars: DataFrame) -> DataFrame:
@@ -168,10 +162,14 @@ def _publish_benchmark(rates: DataFrame, tables: StreamTables, benchmark: str) -
     format_prices(rows).write.mode("overwrite").parquet(tables.benchmark)
 
 
-def _price_batch(tables: StreamTables, benchmark: str):
+def _listed(changed: DataFrame, listed: DataFrame) -> DataFrame:
+    return changed.join(listed, "ticker", "inner").select(*changed.columns)
+
+
+def _price_batch(tables: StreamTables, benchmark: str, listed: DataFrame):
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        _write_batch(changed, tables.kept, batch_id)
+        _write_batch(_listed(changed, listed), tables.kept, batch_id)
         # Read the written changes back instead of reusing ``changed``, which
         # would run the stateful aggregation of this batch a second time.
         written = spark.read.parquet(f"{tables.kept}/{BATCH}={batch_id}")
@@ -204,7 +202,8 @@ def run_bar_streams(
     checkpoints, so a large key count does not live on the heap.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    bars = bar_stream(spark, price_history_path, listings, max_files_per_trigger=max_files_per_trigger)
+    bars = bar_stream(spark, price_history_path, max_files_per_trigger=max_files_per_trigger)
+    listed = listed_tickers(listings).distinct()
     queries = []
     if keep:
         _publish_benchmark(rates, tables, benchmark)
@@ -212,7 +211,7 @@ def run_bar_streams(
             _kept_state(bars)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{tables.checkpoint}/kept")
-            .foreachBatch(_price_batch(tables, benchmark))
+            .foreachBatch(_price_batch(tables, benchmark, listed))
             .trigger(availableNow=True)
             .start()
         )
@@ -221,7 +220,7 @@ def run_bar_streams(
             _copies_state(bars)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{tables.checkpoint}/copies")
-            .foreachBatch(lambda df, batch_id: _write_batch(df, tables.duplicates, batch_id))
+            .foreachBatch(lambda df, batch_id: _write_batch(_listed(df, listed), tables.duplicates, batch_id))
             .trigger(availableNow=True)
             .start()
         )
