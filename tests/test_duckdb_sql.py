@@ -55,6 +55,7 @@ CASES = {
     "return_extremes_by_year": (jobs.return_extremes_by_year, ref.RETURN_EXTREMES_BY_YEAR_SQL),
     "latest_quotes": (jobs.latest_quotes, ref.LATEST_QUOTES_SQL),
     "max_drawdown_by_year": (jobs.max_drawdown_by_year, ref.MAX_DRAWDOWN_BY_YEAR_SQL),
+    "rolling_volatility": (jobs.rolling_volatility, ref.ROLLING_VOLATILITY_SQL),
     "daily_market_breadth": (jobs.daily_market_breadth, ref.DAILY_MARKET_BREADTH_SQL),
     "dividend_totals": (jobs.dividend_totals, ref.DIVIDEND_TOTALS_SQL),
     "top_dividend_payers": (jobs.top_dividend_payers, ref.TOP_DIVIDEND_PAYERS_SQL),

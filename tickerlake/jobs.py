@@ -344,6 +344,10 @@ def max_drawdown_by_year(spark: SparkSession, root: str) -> DataFrame:
     return returns.max_drawdown_by_year(Sources(spark, root).prices)
 
 
+def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return returns.rolling_volatility(Sources(spark, root).prices)
+
+
 def approx_return_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return returns.approx_return_percentiles(Sources(spark, root).period_returns, QUESTION_YEAR)
 

@@ -390,3 +390,14 @@ WHERE rn = 1"""
 
 SECTOR_MEMBER_RETURNS_SQL = _SECTOR_SQL + """SELECT m.sector, r.period_return
 FROM members m JOIN period_returns r ON m.ticker = r.ticker AND r.year = 2022"""
+
+ROLLING_VOLATILITY_SQL = _PRICE_SQL + """, measured AS (
+  SELECT date, ticker, daily_variation,
+         count(CASE WHEN abs(daily_variation) <> CAST('Infinity' AS DOUBLE) THEN daily_variation END) OVER w AS known,
+         stddev_samp(CASE WHEN abs(daily_variation) <> CAST('Infinity' AS DOUBLE) THEN daily_variation END) OVER w
+           AS spread
+  FROM prices WHERE ticker <> 'CDI'
+  WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW))
+SELECT strftime(date, '%Y-%m-%d') AS date, ticker, daily_variation,
+       CASE WHEN known = 21 THEN spread * sqrt(252) * 100 END AS volatility
+FROM measured"""

@@ -18,6 +18,9 @@ from tickerlake.operators.ranking import best_per_group, top_k
 from tickerlake.sources.landed import BENCHMARK_TICKER
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
+# Rolling volatility: 21 trading days (about one month), annualised over 252.
+VOLATILITY_DAYS = 21
+TRADING_DAYS_PER_YEAR = 252
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 PERCENTILE_ACCURACY = 10000
 
@@ -230,3 +233,33 @@ def max_drawdown_by_year(prices: DataFrame, benchmark: str = BENCHMARK_TICKER) -
         F.col("_deepest._peak").alias("peak_close"),
         F.col("_deepest.close").alias("trough_close"),
     )
+
+
+def rolling_volatility(
+    prices: DataFrame, days: int = VOLATILITY_DAYS, benchmark: str = BENCHMARK_TICKER
+) -> DataFrame:
+    """Per asset and trading day, the annualised volatility of the last ``days`` daily variations, in percent.
+
+    The sample standard deviation of the daily variations of the row and the
+    ``days - 1`` rows before it, times ``sqrt(252) * 100``; NULL unless all
+    ``days`` of them are known and finite. The frame is bounded and uses the
+    ticker window order of the price table, so it adds no shuffle or sort.
+    """
+    stocks = prices.where(F.col("ticker") != F.lit(benchmark))
+    v = F.col("daily_variation")
+    finite = F.when(F.abs(v) != F.lit(float("inf")), v)
+    recent = Window.partitionBy("ticker").orderBy("year", "month", "date").rowsBetween(-(days - 1), Window.currentRow)
+    measured = stocks.select(
+        "date",
+        "ticker",
+        "daily_variation",
+        F.count(finite).over(recent).alias("_known"),
+        F.stddev_samp(finite).over(recent).alias("_spread"),
+    )
+    scale = float(TRADING_DAYS_PER_YEAR) ** 0.5 * 100.0
+    return measured.select(
+        iso_date("date").alias("date"),
+        "ticker",
+        "daily_variation",
+        F.when(F.col("_known") == F.lit(days), F.col("_spread") * F.lit(scale)).alias("volatility"),
+    )
