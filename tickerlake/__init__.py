@@ -12,12 +12,16 @@ plans the shuffles.
 
 Layout:
 
+- ``schemas``: declared schemas of the landed inputs and published tables.
 - ``functions``: column expressions (date parsing, price ratios, compounding).
 - ``sources``: scans of the landed tables with declared schemas, CSV staging.
-- ``operators``: reusable DataFrame operators (deduplication, windows, ranking).
-- ``plans``: the jobs themselves, one function per question.
-- ``sinks``: schema validation and table replacement.
-- ``streaming``: incremental versions of the bar-ingest jobs.
+- ``operators``: reusable DataFrame operators (keep-first, duplicate reports,
+  skew-safe top-k and exact distributed ranking).
+- ``plans``: the jobs' logical plans, one function per question, and the same
+  results stated in DuckDB SQL for cross-checking.
+- ``sinks``: schema validation, table replacement, the documented table.
+- ``streaming``: Structured Streaming versions of the bar-ingest jobs.
+- ``session``: the shared folder for checkpoints and written intermediates.
 - ``jobs``: every job as a function of ``(spark, source_dir)``.
 """
 

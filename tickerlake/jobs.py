@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake import schemas, streaming
 from tickerlake.plans import dividends as div
 from tickerlake.plans import etl, prices, quality, registry, returns, sectors
-from tickerlake.session import fresh_path, materialize, shared_root
+from tickerlake.session import fresh_path, materialize
 from tickerlake.sinks.tables import replace_table, schema_violations as violations_of, write_report
 from tickerlake.sources import landed, staging
 
@@ -420,11 +420,6 @@ def approx_sector_median_returns(spark: SparkSession, root: str) -> DataFrame:
     return sectors.approx_sector_median_returns(s.members, s.period_returns, QUESTION_YEAR)
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The shared folder jobs write under (for inspection and tests)."""
-    return shared_root(spark)
-
-
 # Streams over the landed bars.
 
 

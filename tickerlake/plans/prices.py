@@ -1,8 +1,9 @@
 """The unified daily price table: stock bars plus benchmark rates, with returns.
 
-Plan shape. ``dedupe_prices`` is one hash aggregation on ``(date, ticker)``,
-combined map-side, so repeated deliveries of a bar collapse before the shuffle.
-``with_returns`` then needs every row of a ticker in date order. All its
+Plan shape. Keep-first (``dedupe_prices``, and ``kept_landed_prices`` for raw
+bars) is one hash aggregation on ``(date, ticker)``, combined map-side, so
+repeated deliveries of a bar collapse before the shuffle; raw bars are joined
+to the listed tickers only after it. ``with_returns`` then needs every row of a ticker in date order. All its
 windows are keyed by ``ticker`` (alone, with ``year``, or with ``year`` and
 ``month``) and ordered by ``(year, month, date)`` inside their partition, which
 sorts the same way as ``date``; so the three window specs share one exchange on
@@ -12,11 +13,11 @@ day, so window partitions are bounded by the calendar, not by the data volume.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-import datetime as dt
-
 from tickerlake.functions.columns import calendar_part, growth, growth_to_percent, iso_date, price_ratio
 from tickerlake.operators.dedupe import count_copies, duplicate_rows, keep_first
 from tickerlake.sources.landed import BENCHMARK_TICKER, START_DATE, landed_bars, listed_tickers
