@@ -119,32 +119,39 @@ def _price_view(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def scan_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Brazilian listings with their exchange ticker (symbol + '.SA'); repeats kept."""
     return Sources(spark, root).listings
 
 
 def scan_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed location and sector fields of the usable profile payloads of listed tickers."""
     return Sources(spark, root).profiles
 
 
 def scan_history(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of listed tickers from 2022-01-03, lower-case names, NaN as NULL; repeats kept."""
     return Sources(spark, root).history
 
 
 def scan_rate_series(spark: SparkSession, root: str, series_code: int = landed.BENCHMARK_SERIES) -> DataFrame:
+    """One rate series (default 12), all years: day-first dates and the rate in percent."""
     return landed.scan_rate_series(Sources(spark, root).table("rate_records"), series_code)
 
 
 def normalize_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark rows: series 12 from 2022 as daily fractions under ticker CDI."""
     return Sources(spark, root).rates
 
 
 def stage_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the scanned listings as headed CSV in a fresh folder and read them back."""
     folder = fresh_path(spark, "staging")
     staging.stage_dataset(Sources(spark, root).listings, folder, etl.LISTINGS_DATASET)
     return staging.read_staged(spark, folder, etl.LISTINGS_DATASET, schemas.LISTINGS)
 
 
 def extract_and_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the four scanned sources as headed CSV; row counts read back per dataset."""
     return etl.extract_and_stage(spark, Sources(spark, root).landed(), fresh_path(spark, "staging"))
 
 
@@ -152,27 +159,33 @@ def extract_and_stage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Every listing row of a ticker listed more than once, with its copy count."""
     return registry.duplicate_listings(Sources(spark, root).listings)
 
 
 def dedupe_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The first listing (smallest seq) of each ticker, whole."""
     return Sources(spark, root).first_listings
 
 
 def build_registry(spark: SparkSession, root: str) -> DataFrame:
+    """The company registry: first listing of each ticker left-joined to its parsed profiles."""
     return Sources(spark, root).registry
 
 
 def repeated_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers with two or more parsed profiles and their number of sector values."""
     return registry.repeated_profiles(Sources(spark, root).profiles)
 
 
 def failed_profile_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Listed tickers without a parsed profile: not fetched, invalid payload or failed fetch."""
     s = Sources(spark, root)
     return quality.failed_profile_tickers(s.listings, s.table("company_profiles"), s.profiles)
 
 
 def malformed_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine the fetches whose payload is present but unusable; rows read back from the quarantine table."""
     bad = quality.malformed_profiles(Sources(spark, root).table("company_profiles"))
     return write_report(bad, fresh_path(spark, "quarantine/profiles"))
 
@@ -181,40 +194,49 @@ def malformed_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Scanned bars and benchmark rates stacked by column name, tagged with their source."""
     return Sources(spark, root).stacked
 
 
 def duplicate_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Every stacked price row whose (date, ticker) occurs more than once, with its copy count."""
     s = Sources(spark, root)
     return prices.duplicate_landed_prices(s.table("price_history"), s.listings, s.rates)
 
 
 def dedupe_prices(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (date, ticker): bars before rates, then the first arrival."""
     return Sources(spark, root).kept
 
 
 def build_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The published price table with returns, ordered by ticker and date."""
     s = Sources(spark, root)
     return prices.build_landed_prices(s.table("price_history"), s.listings, s.rates)
 
 
 def prev_close(spark: SparkSession, root: str) -> DataFrame:
+    """Each daily row with the close of the ticker's previous row."""
     return _price_view(Sources(spark, root).prices, "date", "ticker", "close", "prev_close")
 
 
 def daily_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Each daily row's price ratio to the previous row, or 1 where it is missing."""
     return _price_view(Sources(spark, root).prices, "date", "ticker", "close", "prev_close", "daily_factor")
 
 
 def daily_variation(spark: SparkSession, root: str) -> DataFrame:
+    """Each daily row's fractional change, and the benchmark's daily rate."""
     return _price_view(Sources(spark, root).prices, "date", "ticker", "daily_variation")
 
 
 def calendar_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Each daily row's ISO date text and its year, month and day."""
     return _price_view(Sources(spark, root).prices, "date", "ticker", "year", "month", "day")
 
 
 def month_to_date_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date compounded returns in percent per ticker and day."""
     return _price_view(
         Sources(spark, root).prices,
         "date",
@@ -227,16 +249,19 @@ def month_to_date_returns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def year_to_date_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date compounded returns in percent per ticker and day."""
     return _price_view(
         Sources(spark, root).prices, "date", "ticker", "year", "daily_variation", "year_accumulated_variation"
     )
 
 
 def schema_violations(spark: SparkSession, root: str) -> DataFrame:
+    """How the built price table departs from the load step's declared schema."""
     return violations_of(build_prices(spark, root), schemas.DECLARED_LOAD_PRICES)
 
 
 def replace_prices_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the price table, replace it with a second write, and read back the one copy."""
     table = build_prices(spark, root)
     path = fresh_path(spark, "tables/prices")
     replace_table(table, path)
@@ -244,12 +269,14 @@ def replace_prices_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Validate registry and prices, then replace both tables; row counts read back."""
     s = Sources(spark, root)
     table = prices.build_landed_prices(s.table("price_history"), s.listings, s.rates)
     return etl.publish_tables(s.registry, table, fresh_path(spark, "tables"))
 
 
 def full_etl(spark: SparkSession, root: str) -> DataFrame:
+    """The whole job: stage, build from the staged data, report, validate and publish."""
     return etl.full_etl(spark, Sources(spark, root).landed(), fresh_path(spark, "etl"))
 
 
@@ -257,39 +284,47 @@ def full_etl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quote_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Price keys whose repeated deliveries disagree on the close."""
     s = Sources(spark, root)
     revised = quality.quote_revisions(s.bars)
     return revised.join(landed.listed_tickers(s.listings).distinct(), "ticker", "inner").select(*revised.columns)
 
 
 def price_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, kept rows with missing or zero closes and volumes, and the date span."""
     return quality.price_quality_report(Sources(spark, root).kept)
 
 
 def listings_without_history(spark: SparkSession, root: str) -> DataFrame:
+    """Kept listings without any bar from the start date."""
     s = Sources(spark, root)
     return quality.listings_without_history(s.first_listings, s.bars)
 
 
 def history_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers with bars from the start date but no listing."""
     s = Sources(spark, root)
     return quality.history_orphans(s.table("price_history"), s.listings)
 
 
 def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per kept listing: profiles, distinct trading days and span, dividend rows."""
     s = Sources(spark, root)
     return quality.registry_coverage(s.first_listings, s.profiles, s.bars, s.dividends)
 
 
 def benchmark_calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trading dates on which the benchmark has no row or a NULL rate."""
     return quality.benchmark_calendar_gaps(Sources(spark, root).kept)
 
 
 def rate_regimes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive benchmark days with an unchanged daily rate."""
     return quality.rate_regimes(Sources(spark, root).rates)
 
 
 def approx_active_tickers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, exact bar count and estimated distinct tickers."""
     return quality.approx_active_tickers_by_month(Sources(spark, root).table("price_history"))
 
 
@@ -297,58 +332,72 @@ def approx_active_tickers_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's return per calendar year: its last known year-to-date return."""
     return Sources(spark, root).period_returns
 
 
 def monthly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's return per calendar month, and its trading days."""
     return Sources(spark, root).monthly_returns
 
 
 def excess_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's yearly return against the benchmark's."""
     return Sources(spark, root).excess_returns
 
 
 def count_outperformers(spark: SparkSession, root: str) -> DataFrame:
+    """For 2022: the benchmark's return, assets with a return and how many beat it."""
     return returns.count_outperformers(Sources(spark, root).period_returns, QUESTION_YEAR)
 
 
 def outperformers(spark: SparkSession, root: str) -> DataFrame:
+    """The assets that beat the benchmark in 2022, with the margin."""
     return returns.outperformers(Sources(spark, root).period_returns, QUESTION_YEAR)
 
 
 def outperformers_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per year: assets with a return, how many beat the benchmark, and the share."""
     return returns.outperformers_by_year(Sources(spark, root).period_returns)
 
 
 def monthly_outperformers(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: assets with a month return and how many beat the benchmark's."""
     return returns.monthly_outperformers(Sources(spark, root).monthly_returns)
 
 
 def return_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """The best and the worst asset of 2022."""
     return returns.return_extremes(Sources(spark, root).period_returns, QUESTION_YEAR, TOP_K)
 
 
 def return_extremes_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """For every year, the best and the worst asset."""
     return returns.return_extremes_by_year(Sources(spark, root).period_returns)
 
 
 def latest_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's latest known close with its date, volume and year-to-date return."""
     return returns.latest_quotes(Sources(spark, root).prices)
 
 
 def daily_market_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Per trading date, assets that rose, fell, stayed flat or had no variation."""
     return returns.daily_market_breadth(Sources(spark, root).prices)
 
 
 def max_drawdown_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset and year, the deepest fall below the running peak close."""
     return returns.max_drawdown_by_year(Sources(spark, root).prices)
 
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset and day, the annualised volatility of the last 21 daily variations."""
     return returns.rolling_volatility(Sources(spark, root).prices)
 
 
 def approx_return_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate percentiles of the assets' 2022 returns."""
     return returns.approx_return_percentiles(Sources(spark, root).period_returns, QUESTION_YEAR)
 
 
@@ -356,18 +405,22 @@ def approx_return_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dividend_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's dividends per share per calendar year."""
     return div.dividend_totals(Sources(spark, root).dividends)
 
 
 def top_dividend_payers(spark: SparkSession, root: str) -> DataFrame:
+    """The asset that paid the most dividends per share over all dates."""
     return div.top_dividend_payers(Sources(spark, root).dividends, TOP_K)
 
 
 def top_dividend_payers_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """For every year, the asset that paid the most dividends per share."""
     return div.top_dividend_payers_by_year(Sources(spark, root).dividends, TOP_K)
 
 
 def dividend_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly dividends per share against the year-end close, in percent."""
     s = Sources(spark, root)
     return div.dividend_yield(div.dividend_totals(s.dividends), s.prices)
 
@@ -376,46 +429,55 @@ def dividend_yield(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_sectors_by_asset_count(spark: SparkSession, root: str) -> DataFrame:
+    """Sectors ranked by member tickers."""
     return sectors.rank_sectors_by_asset_count(Sources(spark, root).members)
 
 
 def rank_sectors_by_mean_return(spark: SparkSession, root: str) -> DataFrame:
+    """Sectors ranked by the mean 2022 return of their members."""
     s = Sources(spark, root)
     return sectors.rank_sectors_by_mean_return(s.members, s.period_returns, QUESTION_YEAR)
 
 
 def rank_sectors_by_outperformers(spark: SparkSession, root: str) -> DataFrame:
+    """Sectors ranked by members beating the benchmark in 2022."""
     s = Sources(spark, root)
     return sectors.rank_sectors_by_outperformers(s.members, s.excess_returns, s.period_returns, QUESTION_YEAR)
 
 
 def sector_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """For each measure (assets, outperformers, mean return, dividends), the leading sector."""
     s = Sources(spark, root)
     paid = div.sector_dividend_totals(s.members, s.dividends)
     return sectors.sector_leaders(s.members, s.period_returns, s.excess_returns, paid, QUESTION_YEAR)
 
 
 def sector_return_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector, its best and worst member in 2022."""
     s = Sources(spark, root)
     return sectors.sector_return_extremes(s.members, s.period_returns, QUESTION_YEAR)
 
 
 def return_rank_within_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's 2022 return rank within its sector."""
     s = Sources(spark, root)
     return sectors.return_rank_within_sector(s.members, s.period_returns, QUESTION_YEAR)
 
 
 def sector_dividend_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector, the dividends per share paid by its members over all dates."""
     s = Sources(spark, root)
     return div.sector_dividend_totals(s.members, s.dividends)
 
 
 def sector_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector and month, the mean month return of its members."""
     s = Sources(spark, root)
     return sectors.sector_monthly_returns(s.members, s.monthly_returns)
 
 
 def approx_sector_median_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector, member count and approximate median 2022 return."""
     s = Sources(spark, root)
     return sectors.approx_sector_median_returns(s.members, s.period_returns, QUESTION_YEAR)
 
@@ -433,12 +495,15 @@ def _streamed(spark: SparkSession, root: str, keep: bool, count: bool) -> stream
 
 
 def stream_history_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the bars into a table of the first-arrived bar per key; read back when done."""
     return streaming.read_kept_bars(spark, _streamed(spark, root, keep=True, count=False))
 
 
 def stream_duplicate_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the bars into a report of keys delivered more than once; read back when done."""
     return streaming.read_duplicate_keys(spark, _streamed(spark, root, keep=False, count=True))
 
 
 def stream_build_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the bars into the price table, late bars included; read back when done."""
     return streaming.read_stream_prices(spark, _streamed(spark, root, keep=True, count=False))
