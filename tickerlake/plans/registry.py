@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlake.operators.dedupe import duplicate_rows, keep_first
 
 LISTING_COLUMNS = ["seq", "country", "name", "full_name", "isin", "currency", "ticker"]
+PROFILE_FIELDS = ("city", "state", "industry", "sector")
 REGISTRY_COLUMNS = [
     "country",
     "name",
@@ -39,10 +40,21 @@ def build_registry(listings: DataFrame, profiles: DataFrame) -> DataFrame:
     fallback when the listing has none. A ticker with two profiles gives two
     rows, a listing without one gives a row of NULL profile fields, and
     profiles of unlisted tickers give nothing.
+
+    The left join is written as an inner join plus the listings without a
+    profile. Adaptive execution can split a skewed partition on either side of
+    an inner join but not the right side of a left join, and a ticker may have
+    been fetched very many times; the unmatched listings come from an anti
+    join against the distinct profiled tickers, which are combined map-side.
     """
     firsts = dedupe_listings(listings).drop("seq")
-    enriched = firsts.join(profiles.drop("country"), "ticker", "left")
-    return enriched.select(*REGISTRY_COLUMNS)
+    fields = profiles.drop("country")
+    matched = firsts.join(fields, "ticker", "inner").select(*REGISTRY_COLUMNS)
+    profiled = fields.select("ticker").distinct()
+    unmatched = firsts.join(profiled, "ticker", "left_anti").select(
+        *[F.lit(None).cast("string").alias(c) if c in PROFILE_FIELDS else F.col(c) for c in REGISTRY_COLUMNS]
+    )
+    return matched.unionByName(unmatched)
 
 
 def sector_members(registry: DataFrame) -> DataFrame:
