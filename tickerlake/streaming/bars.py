@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
@@ -141,12 +141,10 @@ def read_duplicate_keys(spark: SparkSession, tables: StreamTables) -> DataFrame:
 def read_stream_prices(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """The streamed price table: per ticker, the rows of the latest batch that wrote it, plus the benchmark."""
     changes = _read_changes(spark, tables.prices)
-    latest = Window.partitionBy("ticker")
-    stocks = (
-        changes.withColumn("_latest", F.max(BATCH).over(latest))
-        .where(F.col(BATCH) == F.col("_latest"))
-        .select(*PRICE_COLUMNS)
-    )
+    # The latest batch per ticker is an aggregate (one row per ticker), so no
+    # window has to hold every batch's rows of a ticker at once.
+    latest = changes.groupBy("ticker").agg(F.max(BATCH).alias(BATCH))
+    stocks = changes.join(latest, ["ticker", BATCH], "inner").select(*PRICE_COLUMNS)
     benchmark = spark.read.parquet(tables.benchmark).select(*PRICE_COLUMNS)
     return stocks.unionByName(benchmark)
 
