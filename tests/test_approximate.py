@@ -21,7 +21,8 @@ def test_active_tickers_within_three_percent(spark, folder):
     root = data_dir(folder)
     _, exact = duckdb_rows(root, EXACT_ACTIVE)
     want = {(y, m): (rows, active) for y, m, rows, active in exact}
-    got = {(r.year, r.month): (r.rows, r.active_tickers) for r in jobs.approx_active_tickers_by_month(spark, root).collect()}
+    estimated = jobs.approx_active_tickers_by_month(spark, root).collect()
+    got = {(r.year, r.month): (r.rows, r.active_tickers) for r in estimated}
     assert set(got) == set(want)
     for key, (rows, estimate) in got.items():
         exact_rows, exact_active = want[key]

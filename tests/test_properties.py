@@ -65,4 +65,5 @@ def test_year_to_date_is_close_over_base_with_positive_closes(spark, closes):
     rates = spark.createDataFrame([], schemas.RATES)
     rows = build_prices(history, rates).collect()
     for row, close in zip(rows[1:], closes[1:]):
-        assert math.isclose(row.year_accumulated_variation, (close / closes[0] - 1) * 100, rel_tol=1e-9, abs_tol=1e-9)
+        expected = (close / closes[0] - 1) * 100
+        assert math.isclose(row.year_accumulated_variation, expected, rel_tol=1e-9, abs_tol=1e-9)

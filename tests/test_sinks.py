@@ -35,7 +35,8 @@ def test_csv_staging_reads_back_exactly(spark):
 def test_schema_check_reports_and_raises(spark):
     rows = [("2022-01-03", "CDI", None)]
     df = spark.createDataFrame(rows, "date string, ticker string, close double")
-    violations = {(r.column_name, r.problem): r.null_count for r in schema_violations(df, schemas.DECLARED_LOAD_PRICES).collect()}
+    found = schema_violations(df, schemas.DECLARED_LOAD_PRICES).collect()
+    violations = {(r.column_name, r.problem): r.null_count for r in found}
     assert violations[("close", "nulls")] == 1
     assert ("volume", "missing") in violations
     with pytest.raises(SchemaViolation):

@@ -248,7 +248,9 @@ def rolling_volatility(
     stocks = prices.where(F.col("ticker") != F.lit(benchmark))
     v = F.col("daily_variation")
     finite = F.when(F.abs(v) != F.lit(float("inf")), v)
-    recent = Window.partitionBy("ticker").orderBy("year", "month", "date").rowsBetween(-(days - 1), Window.currentRow)
+    recent = (
+        Window.partitionBy("ticker").orderBy("year", "month", "date").rowsBetween(-(days - 1), Window.currentRow)
+    )
     measured = stocks.select(
         "date",
         "ticker",

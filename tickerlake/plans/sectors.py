@@ -36,7 +36,9 @@ def rank_sectors_by_mean_return(members: DataFrame, returns: DataFrame, year: in
     return ranked.select("rank", "sector", "assets", "mean_return")
 
 
-def rank_sectors_by_outperformers(members: DataFrame, excess: DataFrame, returns: DataFrame, year: int) -> DataFrame:
+def rank_sectors_by_outperformers(
+    members: DataFrame, excess: DataFrame, returns: DataFrame, year: int
+) -> DataFrame:
     """Every registry sector by members beating the benchmark in ``year``, then by members with a return."""
     beats = excess.where(F.col("year") == F.lit(year)).select("ticker", "beats")
     joined = members.join(_returns_in(returns, year), "ticker", "left").join(beats, "ticker", "left")
