@@ -71,6 +71,7 @@ CASES = {
     "return_rank_within_sector": (jobs.return_rank_within_sector, ref.RETURN_RANK_WITHIN_SECTOR_SQL),
     "sector_dividend_totals": (jobs.sector_dividend_totals, ref.SECTOR_DIVIDEND_TOTALS_SQL),
     "sector_monthly_returns": (jobs.sector_monthly_returns, ref.SECTOR_MONTHLY_RETURNS_SQL),
+    "sector_leaders": (jobs.sector_leaders, ref.SECTOR_LEADERS_SQL),
 }
 
 

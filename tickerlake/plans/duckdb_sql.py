@@ -401,3 +401,32 @@ ROLLING_VOLATILITY_SQL = _PRICE_SQL + """, measured AS (
 SELECT strftime(date, '%Y-%m-%d') AS date, ticker, daily_variation,
        CASE WHEN known = 21 THEN spread * sqrt(252) * 100 END AS volatility
 FROM measured"""
+
+SECTOR_LEADERS_SQL = _with(_LISTINGS, _FIRST_LISTINGS, _PROFILES, _HISTORY, _RATES, _STACKED, _KEPT, _PRICES,
+                           _REGISTRY, _PERIOD_RETURNS, _EXCESS, _TICKER_DIVIDENDS) + """, counted AS (
+  SELECT sector, count(*) AS assets FROM members GROUP BY sector),
+beating AS (
+  SELECT m.sector, count(r.ticker) AS assets, count(*) FILTER (WHERE e.beats) AS outperformers
+  FROM members m
+  LEFT JOIN period_returns r ON m.ticker = r.ticker AND r.year = 2022
+  LEFT JOIN excess_returns e ON m.ticker = e.ticker AND e.year = 2022
+  GROUP BY m.sector),
+averaged AS (
+  SELECT m.sector, avg(r.period_return) AS mean_return
+  FROM members m JOIN period_returns r ON m.ticker = r.ticker AND r.year = 2022 GROUP BY m.sector),
+paid AS (
+  SELECT m.sector, sum(d.total_amount) AS total_amount
+  FROM members m JOIN ticker_dividends d ON m.ticker = d.ticker GROUP BY m.sector),
+leaders AS (
+  SELECT 'assets' AS measure, sector, CAST(assets AS DOUBLE) AS value,
+         row_number() OVER (ORDER BY assets DESC, sector ASC NULLS LAST) AS rn FROM counted
+  UNION ALL
+  SELECT 'outperformers', sector, CAST(outperformers AS DOUBLE),
+         row_number() OVER (ORDER BY outperformers DESC, assets DESC, sector ASC NULLS LAST) FROM beating
+  UNION ALL
+  SELECT 'mean_return', sector, mean_return,
+         row_number() OVER (ORDER BY mean_return DESC, sector ASC NULLS LAST) FROM averaged
+  UNION ALL
+  SELECT 'dividends', sector, CAST(total_amount AS DOUBLE),
+         row_number() OVER (ORDER BY total_amount DESC, sector ASC NULLS LAST) FROM paid)
+SELECT measure, sector, value, CAST(2022 AS BIGINT) AS year FROM leaders WHERE rn = 1"""
