@@ -10,7 +10,14 @@ from pyspark.errors import PySparkException
 from tickerlake import schemas
 from tickerlake.plans.quality import malformed_profiles
 from tickerlake.plans.registry import build_registry, dedupe_listings, duplicate_listings
-from tickerlake.sources.landed import normalize_rates, parse_profiles, scan_listings, scan_rate_series
+from tickerlake.sources.landed import (
+    LandedSchemaError,
+    normalize_rates,
+    parse_profiles,
+    read_landed,
+    scan_listings,
+    scan_rate_series,
+)
 
 
 def _rates(spark, rows):
@@ -102,3 +109,10 @@ def test_listing_country_wins_even_when_null(spark):
     profiles = spark.createDataFrame([("c", "s", "Brazil", "i", "x", "DDD3.SA")], schemas.PROFILES)
     (row,) = build_registry(listings, profiles).collect()
     assert row.country is None and row.city == "c"
+
+
+def test_a_landed_table_missing_a_declared_column_fails(spark, tmp_path):
+    root = str(tmp_path)
+    spark.createDataFrame([(1, "brazil")], "seq bigint, country string").write.parquet(f"{root}/stock_listings.parquet")
+    with pytest.raises(LandedSchemaError, match="symbol"):
+        read_landed(spark, root, "stock_listings")

@@ -39,9 +39,25 @@ SUFFIX = ".SA"
 PROFILE_FIELDS = ("city", "state", "country", "industry", "sector")
 
 
+class LandedSchemaError(ValueError):
+    """A landed table lacks a declared column."""
+
+
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read landed table ``name`` (``<root>/<name>.parquet``) with its declared schema."""
-    return spark.read.schema(LANDED_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read landed table ``name`` (``<root>/<name>.parquet``) with its declared schema.
+
+    Spark fills a declared column that a Parquet file lacks with NULLs, so the
+    file's own schema (read from its footer, no data) is checked first: a
+    missing column stops the job here instead of surfacing as NULL prices.
+    Extra columns are ignored; a changed type fails at the scan.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    declared = LANDED_SCHEMAS[name]
+    present = set(spark.read.parquet(path).schema.fieldNames())
+    missing = [f for f in declared.fieldNames() if f not in present]
+    if missing:
+        raise LandedSchemaError(f"{path} lacks declared columns: {', '.join(missing)}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def _as_date(value: dt.date | str) -> Column:
