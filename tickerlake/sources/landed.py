@@ -40,24 +40,30 @@ PROFILE_FIELDS = ("city", "state", "country", "industry", "sector")
 
 
 class LandedSchemaError(ValueError):
-    """A landed table lacks a declared column."""
+    """A landed table lacks a declared column or stores it with another type."""
 
 
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read landed table ``name`` (``<root>/<name>.parquet``) with its declared schema.
 
-    Spark fills a declared column that a Parquet file lacks with NULLs, so the
-    file's own schema (read from its footer, no data) is checked first: a
-    missing column stops the job here instead of surfacing as NULL prices.
-    Extra columns are ignored; a changed type fails at the scan.
+    The files are listed once and their schema is taken from a Parquet
+    footer (no data is read). Every declared column must be present with its
+    declared type, otherwise the job stops here: Spark would fill a missing
+    column with NULLs, and a cast would hide a changed type. Extra columns are
+    ignored and pruned from the scan.
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
     declared = LANDED_SCHEMAS[name]
-    present = set(spark.read.parquet(path).schema.fieldNames())
-    missing = [f for f in declared.fieldNames() if f not in present]
-    if missing:
-        raise LandedSchemaError(f"{path} lacks declared columns: {', '.join(missing)}")
-    return spark.read.schema(declared).parquet(path)
+    table = spark.read.parquet(path)
+    stored = {f.name: f.dataType for f in table.schema.fields}
+    problems = [
+        f"{f.name} missing" if f.name not in stored else f"{f.name} is {stored[f.name].simpleString()}"
+        for f in declared.fields
+        if stored.get(f.name) != f.dataType
+    ]
+    if problems:
+        raise LandedSchemaError(f"{path} does not match its declared schema: {', '.join(problems)}")
+    return table.select(*declared.fieldNames())
 
 
 def _as_date(value: dt.date | str) -> Column:
