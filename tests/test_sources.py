@@ -115,7 +115,7 @@ def test_a_landed_table_missing_a_declared_column_fails(spark, tmp_path):
     root = str(tmp_path)
     spark.createDataFrame([(1, "brazil")], "seq bigint, country string").write.parquet(f"{root}/stock_listings.parquet")
     with pytest.raises(LandedSchemaError, match="symbol missing"):
-        read_landed(spark, root, "stock_listings")
+        read_landed(spark, root, "stock_listings", check=True)
 
 
 def test_a_landed_column_of_another_type_fails(spark, tmp_path):
@@ -123,4 +123,4 @@ def test_a_landed_column_of_another_type_fails(spark, tmp_path):
     columns = "series_code bigint, data string, valor double"
     spark.createDataFrame([(12, "3/1/2022", 0.05)], columns).write.parquet(f"{root}/rate_records.parquet")
     with pytest.raises(LandedSchemaError, match="valor is double"):
-        read_landed(spark, root, "rate_records")
+        read_landed(spark, root, "rate_records", check=True)

@@ -103,11 +103,12 @@ class Sources:
         return self.table("dividend_events")
 
     def landed(self) -> etl.Landed:
+        """The four ETL sources, each checked against its declared schema before reading."""
         return etl.Landed(
-            self.table("rate_records"),
-            self.table("stock_listings"),
-            self.table("company_profiles"),
-            self.table("price_history"),
+            *[
+                landed.read_landed(self.spark, self.root, name, check=True)
+                for name in ("rate_records", "stock_listings", "company_profiles", "price_history")
+            ]
         )
 
 

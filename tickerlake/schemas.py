@@ -1,8 +1,9 @@
 """Declared schemas of the landed inputs and of the published tables.
 
-Every input is read with one of these schemas instead of inferring types, and
-its declared columns are checked against the file before the scan, so a changed
-upstream file fails instead of producing silently different columns. The published schemas carry a ``comment`` per column, which the data
+Every input is read with one of these schemas instead of inferring types; the
+whole ETL also checks the declared columns against the files before it scans
+them, so a changed upstream file fails instead of producing silently different
+columns. The published schemas carry a ``comment`` per column, which the data
 dictionary exposes and the writers keep.
 """
 

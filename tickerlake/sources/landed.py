@@ -43,17 +43,19 @@ class LandedSchemaError(ValueError):
     """A landed table lacks a declared column or stores it with another type."""
 
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_landed(spark: SparkSession, root: str, name: str, check: bool = False) -> DataFrame:
     """Read landed table ``name`` (``<root>/<name>.parquet``) with its declared schema.
 
-    The files are listed once and their schema is taken from a Parquet
-    footer (no data is read). Every declared column must be present with its
-    declared type, otherwise the job stops here: Spark would fill a missing
-    column with NULLs, and a cast would hide a changed type. Extra columns are
-    ignored and pruned from the scan.
+    Spark fills a declared column that a Parquet file lacks with NULLs. With
+    ``check`` the stored schema (from a Parquet footer; no data is read, but
+    Spark runs a small job for it) must first contain every declared column
+    with its declared type, otherwise the job stops here; the whole ETL reads
+    its sources this way. Extra columns are ignored and pruned from the scan.
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
     declared = LANDED_SCHEMAS[name]
+    if not check:
+        return spark.read.schema(declared).parquet(path)
     table = spark.read.parquet(path)
     stored = {f.name: f.dataType for f in table.schema.fields}
     problems = [
