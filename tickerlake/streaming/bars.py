@@ -9,9 +9,10 @@ state store:
   a later copy never does;
 - the delivery count and the first and last ``seq`` of each key.
 
-Both run in update mode, and ``foreachBatch`` writes the keys that changed in
-batch ``N`` to the folder ``batch_id=N`` of a change table, replacing that
-folder. A replayed batch therefore rewrites the same files, and the merge rules
+Both run in update mode over the bars of every ticker (repeats are combined
+before any shuffle), and ``foreachBatch`` keeps the changed keys of listed
+tickers and writes them to the folder ``batch_id=N`` of a change table,
+replacing that folder. A replayed batch therefore rewrites the same files, and the merge rules
 (smallest ``seq`` wins, counts only grow) make every read exact: the table
 holds no lost or doubled rows after a stop and restart from the checkpoint.
 
