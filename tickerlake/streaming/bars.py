@@ -12,9 +12,10 @@ state store:
 Both run in update mode over the bars of every ticker (repeats are combined
 before any shuffle), and ``foreachBatch`` keeps the changed keys of listed
 tickers and writes them to the folder ``batch_id=N`` of a change table,
-replacing that folder. A replayed batch therefore rewrites the same files, and the merge rules
-(smallest ``seq`` wins, counts only grow) make every read exact: the table
-holds no lost or doubled rows after a stop and restart from the checkpoint.
+replacing that folder. A replayed batch therefore rewrites the same files,
+and the merge rules (smallest ``seq`` wins, counts only grow) make every read
+exact: the table holds no lost or doubled rows after a stop and restart from
+the checkpoint.
 
 The price table follows the kept bars: each batch recomputes the tickers it
 touched (a ticker has one row per trading day, so this is bounded by the
