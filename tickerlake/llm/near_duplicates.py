@@ -44,6 +44,8 @@ PAIRS_PER_ROW = 4
 SETTLED = 0.02
 #: N-grams that at least so many sets share count as common in the join.
 LONG_RUN = 16
+#: So many ids at most are sent to every task instead of exchanging the texts.
+MOST_BROADCAST = 1_000_000
 #: Bytes of text that are hashed at once.
 PIECE = 1 << 22
 
@@ -179,8 +181,7 @@ class _Sets:
     """Everything known of the distinct sets, and the test of candidate pairs."""
 
     def __init__(self, described: DataFrame, texts: DataFrame, shared: DataFrame, width: int, percent: int):
-        self.percent = percent
-        self.shared = shared
+        self.texts, self.width, self.percent = texts, width, percent
         meeting = shared.select(F.col("id").alias("set_id")).distinct()
         self.ranges = stored(
             described.join(meeting, "set_id", "left_semi")
@@ -188,9 +189,15 @@ class _Sets:
             .agg(F.min("doc_id").alias("doc_id"), F.first("ranges").alias("ranges")),
             "ngram-ranges",
         )
-        owners = self.ranges.select("doc_id")
-        grams = texts.join(owners, "doc_id", "left_semi").mapInArrow(_full_sets(width), "set_id long, grams array<long>")
-        self.grams = stored(grams, "ngram-sets")
+
+    def grams(self, pairs: DataFrame) -> DataFrame:
+        """The full sets of the texts in ``pairs``, hashed again from the texts."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        owners = stored(self.ranges.join(wanted, "set_id", "left_semi").select("doc_id"), "candidate-texts")
+        if owners.count() <= MOST_BROADCAST:
+            owners = F.broadcast(owners)  # else the texts are exchanged
+        found = self.texts.join(owners, "doc_id", "left_semi").mapInArrow(_full_sets(self.width), "set_id long, grams array<long>")
+        return stored(found, "ngram-sets")
 
     def split_runs(self, rows: DataFrame) -> DataFrame:
         """The rows of those n-grams that still join texts of different classes.
@@ -236,9 +243,10 @@ class _Sets:
         )
         for side in "ab":
             met = met.join(self.ranges.select(F.col("set_id").alias(side), F.col("ranges").alias(f"ranges_{side}")), side)
-        met = met.where(_within_ranges("ranges_a", "ranges_b") >= F.col("need")).drop("ranges_a", "ranges_b")
+        met = stored(met.where(_within_ranges("ranges_a", "ranges_b") >= F.col("need")).select("a", "b", "need"), "candidate-pairs")
+        grams = self.grams(met)
         for side in "ab":
-            met = met.join(self.grams.select(F.col("set_id").alias(side), F.col("grams").alias(f"grams_{side}")), side)
+            met = met.join(grams.select(F.col("set_id").alias(side), F.col("grams").alias(f"grams_{side}")), side)
         return met.where(F.size(F.array_intersect("grams_a", "grams_b")) >= F.col("need")).select("a", "b")
 
 
