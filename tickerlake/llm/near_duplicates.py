@@ -1,7 +1,7 @@
 """Near duplicates by an exact Jaccard join on word n-grams.
 
 A text's n-grams are ordered rarest first. Two texts that are similar enough
-must share one of their first few (the prefix), so only prefixes are joined.
+must share some of their first few (the prefix), so only prefixes are joined.
 Pairs that meet there must then pass three exact bounds on their overlap:
 
 * length: sets of too different a size cannot be similar;
@@ -38,6 +38,8 @@ COUNT_CELLS = 1 << 18
 RANGES = 64
 #: Neighbouring ranges are added up to so many for the bound inside the join.
 COARSE_RANGES = 16
+#: Prefixes are longer than needed by the size of the set divided by this, and similar texts meet that much more often.
+EXTRA = 20
 #: The last pass starts when it forms at most so many pairs for each shared prefix n-gram of a text.
 PAIRS_PER_ROW = 4
 #: It also starts once a round adds at most this share of all links.
@@ -141,7 +143,7 @@ def _prefixes(width: int, percent: int, common: np.ndarray):
                     continue
                 seen.add(own)
                 order = np.argsort(common[(grams & np.uint64(COUNT_CELLS - 1)).astype(np.int64)], kind="stable")
-                first = grams[order[: n - -(-percent * n // 100) + 1]]
+                first = grams[order[: n - -(-percent * n // 100) + 1 + n // EXTRA]]
                 k = len(first)
                 out.append((first.view(np.int64), np.full(k, own), np.full(k, n, np.int32), np.arange(1, k + 1, dtype=np.int32)))
                 held += k
@@ -321,8 +323,13 @@ def similar_classes(documents: DataFrame, percent: int = 80, width: int = 5) ->
         prefixes.repartition("gram").sortWithinPartitions("gram", "id").mapInArrow(_shared, prefixes.schema), "shared-ngrams"
     )
     # A text whose n-grams nearly all occur elsewhere is the least edited of its copies, so most others link to it.
-    typical = shared.groupBy(F.col("id").alias("_id")).agg((F.count("*") / F.first("n")).alias("typical"))
-    shared = shared.join(typical, F.col("id") == F.col("_id")).drop("_id")
+    own = shared.groupBy(F.col("id").alias("_id"), F.col("n").alias("_n")).agg(F.count("*").alias("met"))
+    # Similar texts meet at more than one n-gram of the longer prefix; this drops texts that share a phrase by chance.
+    own = own.where(F.col("met") >= 1 + F.floor(percent * F.col("_n") / (100 * EXTRA)))
+    shared = stored(
+        shared.join(own, F.col("id") == F.col("_id")).withColumn("typical", F.col("met") / F.col("n")).drop("_id", "_n", "met"),
+        "meeting-texts",
+    )
     sets = _Sets(summaries.where("n > 0"), texts, shared, width, percent)
 
     spark = documents.sparkSession
