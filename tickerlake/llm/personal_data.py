@@ -172,7 +172,10 @@ def _as_column(tree: Split | float, span: Column) -> Column:
 
 
 def fit_selector(candidates: DataFrame, precision: float = 0.9):
-    """Learn which candidates are personal data; returns a function from a candidate to a condition."""
+    """Learn which candidates are personal data; returns a function from a candidate to a condition.
+
+    Whatever its score, a candidate with a wrong check digit or an impossible address part is none.
+    """
     known = F.transform("sure", lambda s: F.struct(s["start"], s["end"], s["kind"]))
     rows = candidates.select(
         F.explode(F.transform("maybe", lambda s: F.struct(s.alias("s"), F.array_contains(known, F.struct(s["start"], s["end"], s["kind"])).alias("hit")))).alias("c")
@@ -196,7 +199,7 @@ def fit_selector(candidates: DataFrame, precision: float = 0.9):
     def chosen(span: Column) -> Column:
         total = sum((_as_column(t, span) for t in trees[1:]), _as_column(trees[0], span))
         limit = F.element_at(F.array(*[F.lit(v) for v in limits]), span["kind"] + 1)
-        return total >= limit
+        return (span["valid"] == 1) & (total >= limit)
 
     return chosen
 
