@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tickerlake import schemas
-from tickerlake.plans.quality import malformed_profiles
+from tickerlake.plans.quality import failed_profile_tickers, malformed_profiles
 from tickerlake.plans.registry import build_registry, dedupe_listings, duplicate_listings
 from tickerlake.sources.landed import (
     LandedSchemaError,
@@ -124,3 +124,22 @@ def test_a_landed_column_of_another_type_fails(spark, tmp_path):
     spark.createDataFrame([(12, "3/1/2022", 0.05)], columns).write.parquet(f"{root}/rate_records.parquet")
     with pytest.raises(LandedSchemaError, match="valor is double"):
         read_landed(spark, root, "rate_records", check=True)
+
+
+def test_text_around_a_profile_makes_it_unusable(spark):
+    payloads = ['{"symbol":"A.SA"} garbage', '{"symbol":"A.SA"}}', '{"symbol":"A.SA"}{"symbol":"B.SA"}', '{"symbol":"A.SA"},"end"', ' {"symbol":"G.SA"} ']
+    rows = [("A.SA", dt.datetime(2024, 7, 1), p) for p in payloads]
+    profiles = spark.createDataFrame(rows, schemas.COMPANY_PROFILES)
+    assert [r.ticker for r in parse_profiles(profiles).collect()] == ["G.SA"]
+    assert malformed_profiles(profiles).count() == 4
+
+
+def test_a_fetch_counts_for_the_ticker_it_was_requested_for(spark):
+    rows = [
+        ("A3.SA", dt.datetime(2024, 7, 1), '{"symbol":"B3.SA"}'),
+        ("C3.SA", dt.datetime(2024, 7, 1), "{"),
+        ("D3.SA", dt.datetime(2024, 7, 1), None),
+    ]
+    listings = spark.createDataFrame([("A3.SA",), ("B3.SA",), ("C3.SA",), ("D3.SA",)], "ticker string")
+    failed = failed_profile_tickers(listings, spark.createDataFrame(rows, schemas.COMPANY_PROFILES))
+    assert sorted(map(tuple, failed.collect())) == [("B3.SA", "not_fetched"), ("C3.SA", "invalid"), ("D3.SA", "failed")]

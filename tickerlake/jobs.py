@@ -182,7 +182,7 @@ def repeated_profiles(spark: SparkSession, root: str) -> DataFrame:
 def failed_profile_tickers(spark: SparkSession, root: str) -> DataFrame:
     """Listed tickers without a parsed profile: not fetched, invalid payload or failed fetch."""
     s = Sources(spark, root)
-    return quality.failed_profile_tickers(s.listings, s.table("company_profiles"), s.profiles)
+    return quality.failed_profile_tickers(s.listings, s.table("company_profiles"))
 
 
 def malformed_profiles(spark: SparkSession, root: str) -> DataFrame:

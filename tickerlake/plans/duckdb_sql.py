@@ -157,7 +157,10 @@ FAILED_PROFILE_TICKERS_SQL = _with(_LISTINGS, _PROFILES) + """SELECT t.ticker,
          THEN 'invalid'
        ELSE 'failed' END AS reason
 FROM (SELECT DISTINCT ticker FROM listings) t
-WHERE t.ticker NOT IN (SELECT ticker FROM profiles WHERE ticker IS NOT NULL)"""
+WHERE NOT EXISTS (
+  SELECT 1 FROM company_profiles c WHERE c.requested_ticker = t.ticker
+    AND coalesce(json_type(CASE WHEN json_valid(c.payload) THEN c.payload END) = 'OBJECT'
+                 AND json_type(CASE WHEN json_valid(c.payload) THEN c.payload END, '$.symbol') = 'VARCHAR', false))"""
 
 MALFORMED_PROFILES_SQL = """SELECT requested_ticker, fetched_at, CAST(length(payload) AS BIGINT) AS payload_chars
 FROM company_profiles

@@ -81,9 +81,7 @@ def extract_and_stage(spark: SparkSession, landed: Landed, staging_root: str) ->
     datasets = scanned_datasets(landed)
     for name, df in datasets.items():
         stage_dataset(df.select(*STAGED_SCHEMAS[name].fieldNames()), staging_root, name)
-    failed = failed_profile_tickers(
-        datasets[LISTINGS_DATASET], landed.company_profiles, datasets[PROFILES_DATASET]
-    )
+    failed = failed_profile_tickers(datasets[LISTINGS_DATASET], landed.company_profiles)
     write_report(failed, f"{staging_root.rstrip('/')}/reports/failed_profiles")
     return _counts(spark, staging_root)
 

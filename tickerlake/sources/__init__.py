@@ -6,7 +6,7 @@ from tickerlake.sources.landed import (
     lower_case_columns,
     normalize_rates,
     parse_profiles,
-    profile_validity,
+    with_parsed_profile,
     read_landed,
     read_rate_json,
     scan_history,
@@ -22,7 +22,7 @@ __all__ = [
     "lower_case_columns",
     "normalize_rates",
     "parse_profiles",
-    "profile_validity",
+    "with_parsed_profile",
     "read_landed",
     "read_rate_json",
     "read_staged",

@@ -127,18 +127,21 @@ def listed_tickers(listings: DataFrame) -> DataFrame:
     return listings.select("ticker")
 
 
-def profile_validity(payload: Column | str = "payload") -> tuple[Column, Column]:
-    """``(parsed, usable)`` for a raw profile payload.
+def with_parsed_profile(profiles: DataFrame) -> DataFrame:
+    """Add ``profile``, the payload as a VARIANT, or NULL where it is unusable.
 
-    ``parsed`` is the payload as a VARIANT, NULL when it is not valid JSON.
-    ``usable`` is true when it is a JSON object whose ``symbol`` is a JSON
-    string; truncated or otherwise invalid text, non-objects and missing, null
-    or non-text symbols are not usable.
+    Usable is a JSON object whose ``symbol`` is a JSON string. Truncated text,
+    text after the object, non-objects and missing, null or non-text symbols
+    are not. The parser reads one value and ignores what follows, so the
+    payload is parsed as the first element of an array with a known end.
     """
-    parsed = F.try_parse_json(payload if isinstance(payload, Column) else F.col(payload))
-    symbol = F.try_variant_get(parsed, "$.symbol", "variant")
-    usable = F.coalesce(F.schema_of_variant(symbol) == F.lit("STRING"), F.lit(False))
-    return parsed, usable
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"end"]')))
+    # Generated as a row of its own, so that later filters and fields share one parse.
+    parsed = profiles.select("*", F.inline(F.array(F.struct(wrapped.alias("_wrapped")))))
+    kind = lambda path: F.schema_of_variant(F.try_variant_get(F.col("_wrapped"), path, "variant"))
+    whole = (F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == "end") & (kind("$[1]") == "STRING") & kind("$[2]").isNull()
+    usable = F.coalesce(whole & (kind("$[0].symbol") == "STRING"), F.lit(False))
+    return parsed.withColumn("profile", F.when(usable, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))).drop("_wrapped")
 
 
 def parse_profiles(profiles: DataFrame) -> DataFrame:
@@ -146,10 +149,9 @@ def parse_profiles(profiles: DataFrame) -> DataFrame:
 
     JSON escapes are decoded; a key that is absent or JSON null gives NULL.
     """
-    parsed, usable = profile_validity("payload")
-    fields = [F.try_variant_get(parsed, f"$.{name}", "string").alias(name) for name in PROFILE_FIELDS]
-    ticker = F.try_variant_get(parsed, "$.symbol", "string").alias("ticker")
-    return profiles.where(usable).select(*fields, ticker)
+    fields = [F.try_variant_get(F.col("profile"), f"$.{name}", "string").alias(name) for name in PROFILE_FIELDS]
+    ticker = F.try_variant_get(F.col("profile"), "$.symbol", "string").alias("ticker")
+    return with_parsed_profile(profiles).where("profile IS NOT NULL").select(*fields, ticker)
 
 
 def scan_profiles(company_profiles: DataFrame, listings: DataFrame) -> DataFrame:
