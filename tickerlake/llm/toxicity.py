@@ -48,6 +48,22 @@ def hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     return both[0], both[1], first
 
 
+class HashedTexts:
+    """Texts hashed once and read many times, in four bytes a word."""
+
+    def __init__(self, texts: Sequence[bytes]):
+        self.texts = []
+        for at in range(0, len(texts), 32):
+            words, stems, first = hashed_words(texts[at : at + 32])
+            self.texts += np.split(np.stack([words, stems]).astype(np.uint16), first[1:], axis=1)
+
+    def batch(self, chosen: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chosen texts in the form that ``hashed_words`` gives."""
+        own = [self.texts[i] for i in chosen]
+        both = np.concatenate(own, axis=1)
+        return both[0], both[1], np.cumsum([0, *(t.shape[1] for t in own[:-1])])
+
+
 @dataclass
 class Classifier:
     """Embeddings of words and stems, filters by width, and the weights of the pooled filters."""
@@ -85,26 +101,27 @@ class Classifier:
         likely = self.languages[words % LANGUAGE_BUCKETS] * (words > 0)[:, None]
         return np.add.reduceat(likely, first).argmax(axis=1)
 
-    def logits(self, texts: Sequence[bytes], calibrated: bool = True) -> np.ndarray:
+    def logits(self, words: np.ndarray, stems: np.ndarray, first: np.ndarray, calibrated: bool = True) -> np.ndarray:
         """Above 0 for toxic texts."""
-        words, stems, first = hashed_words(texts)
         pooled = np.maximum.reduceat(self.activations(self.words[words] + self.stems[stems]), first)
         score = pooled @ self.output + self.constant
         return score - self.limits[self.guess_language(words, first)] if calibrated else score
 
-    def learn(self, texts: Sequence[bytes], toxic: np.ndarray, rate: float, memory: dict) -> None:
+    def learn(self, batch: tuple[np.ndarray, np.ndarray, np.ndarray], toxic: np.ndarray, rate: float, memory: dict) -> None:
         """One Adagrad step on a batch. Only the positions that won the pooling get a gradient."""
-        words, stems, first = hashed_words(texts)
+        words, stems, first = batch
         x = self.words[words] + self.stems[stems]
         act = self.activations(x)
         pooled = np.maximum.reduceat(act, first)
-        error = (1 / (1 + np.exp(-(pooled @ self.output + self.constant))) - toxic) / len(texts)
+        error = (1 / (1 + np.exp(-(pooled @ self.output + self.constant))) - toxic) / len(toxic)
         back = error[:, None] * self.output * (pooled > 0)
         ends = np.append(first[1:], len(words))
         winner = np.stack([a + act[a:b].argmax(axis=0) for a, b in zip(first, ends)])
 
         def step(name: str, value: np.ndarray, gradient: np.ndarray) -> None:
-            past = memory.setdefault(name, np.full(value.shape, 1e-6, np.float32))
+            if name not in memory:
+                memory[name] = np.full(value.shape, 1e-6, np.float32)
+            past = memory[name]
             past += gradient * gradient
             value -= rate * gradient / np.sqrt(past)
 
@@ -125,10 +142,12 @@ class Classifier:
             step(f"filter{i}", by_word, change)
         places, gradients = np.concatenate(places), np.concatenate(gradients)
         for name, table, ids in (("words", self.words, words), ("stems", self.stems, stems)):
-            used, where = np.unique(ids[places], return_inverse=True)
-            total = np.zeros((len(used), x.shape[1]), np.float32)
-            np.add.at(total, where, gradients)
-            past = memory.setdefault(name, np.full(table.shape, 1e-6, np.float32))
+            order = np.argsort(ids[places], kind="stable")
+            used, starts = np.unique(ids[places][order], return_index=True)
+            total = np.add.reduceat(gradients[order], starts)
+            if name not in memory:
+                memory[name] = np.full(table.shape, 1e-6, np.float32)
+            past = memory[name]
             past[used] += total * total
             table[used] -= rate * total / np.sqrt(past[used])
             table[0] = 0
@@ -140,8 +159,8 @@ def train(texts: list[bytes], toxic: np.ndarray, languages: list[str | None], ep
     names = sorted({x or "" for x in languages})
     language = np.array([names.index(x or "") for x in languages])
     counts = np.ones((LANGUAGE_BUCKETS, len(names)))
-    for i, text in enumerate(texts):
-        words = hashed_words([text])[0]
+    hashed = HashedTexts(texts)
+    for i, (words, _) in enumerate(hashed.texts):
         counts[:, language[i]] += np.bincount(words[words > 0] % LANGUAGE_BUCKETS, minlength=LANGUAGE_BUCKETS)
     model.languages = np.log(counts / counts.sum(axis=0))
     model.limits = np.zeros(len(names))
@@ -153,9 +172,9 @@ def train(texts: list[bytes], toxic: np.ndarray, languages: list[str | None], ep
         rng.shuffle(used)
         for at in range(0, len(used), 32):
             batch = used[at : at + 32]
-            model.learn([texts[i] for i in batch], toxic[batch], 0.05, memory)
+            model.learn(hashed.batch(batch), toxic[batch], 0.05, memory)
     if len(held):
-        score = np.concatenate([model.logits([texts[i] for i in held[at : at + 64]], False) for at in range(0, len(held), 64)])
+        score = np.concatenate([model.logits(*hashed.batch(held[at : at + 64]), False) for at in range(0, len(held), 64)])
         for k in range(len(names)):
             own = language[held] == k
             if toxic[held][own].sum() >= 10 and (1 - toxic[held][own]).sum() >= 10:
@@ -183,7 +202,7 @@ def _score(model: Classifier):
                 while upto < len(texts) and (upto == at or size + len(texts[upto]) <= 1 << 20):
                     size += len(texts[upto])
                     upto += 1
-                scores.append(1 / (1 + np.exp(-np.clip(model.logits(texts[at:upto]), -500, 500))))
+                scores.append(1 / (1 + np.exp(-np.clip(model.logits(*hashed_words(texts[at:upto])), -500, 500))))
                 at = upto
             score = np.concatenate([*scores, np.zeros(0)]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], ["doc_id", "score"])
