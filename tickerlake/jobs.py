@@ -11,13 +11,15 @@ return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake import schemas, streaming
 from tickerlake.plans import dividends as div
-from tickerlake.plans import etl, prices, quality, registry, returns, sectors
+from tickerlake.plans import bars, etl, performance, prices, quality, registry, returns, sectors
 from tickerlake.session import fresh_path, materialize
 from tickerlake.sinks.tables import replace_table, schema_violations as violations_of, write_report
 from tickerlake.sources import landed, staging
@@ -27,14 +29,23 @@ TOP_K = 1
 
 
 class Sources:
-    """Landed tables of one source folder and the frames the jobs share."""
+    """Landed tables of one source folder and the frames the jobs share.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``last_year``, bars and rates after that year are not read. Earlier
+    ones are, because a year's first return needs the close before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, last_year: int | None = None):
         self.spark = spark
         self.root = root
+        self.last_day = dt.date(last_year, 12, 31) if last_year else None
 
     def table(self, name: str) -> DataFrame:
-        return landed.read_landed(self.spark, self.root, name)
+        rows = landed.read_landed(self.spark, self.root, name)
+        return self._bounded(rows, "Date") if name == "price_history" else rows
+
+    def _bounded(self, rows: DataFrame, date: str) -> DataFrame:
+        return rows.where(F.col(date) <= F.lit(self.last_day)) if self.last_day else rows
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -59,7 +70,7 @@ class Sources:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return landed.normalize_rates(self.table("rate_records"))
+        return self._bounded(landed.normalize_rates(self.table("rate_records")), "date")
 
     @cached_property
     def stacked(self) -> DataFrame:
@@ -216,6 +227,12 @@ def build_prices(spark: SparkSession, root: str) -> DataFrame:
     return prices.build_landed_prices(s.table("price_history"), s.listings, s.rates)
 
 
+def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One bar per listed ticker and week from its first-arrived daily bars."""
+    s = Sources(spark, root)
+    return bars.weekly_bars(s.table("price_history"), s.listings)
+
+
 def prev_close(spark: SparkSession, root: str) -> DataFrame:
     """Each daily row with the close of the ticker's previous row."""
     return _price_view(Sources(spark, root).prices, "date", "ticker", "close", "prev_close")
@@ -296,6 +313,12 @@ def price_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.price_quality_report(Sources(spark, root).kept)
 
 
+def refetch_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed ticker, the runs of trading days without a landed closing price."""
+    s = Sources(spark, root)
+    return bars.refetch_ranges(s.bars, s.listings)
+
+
 def listings_without_history(spark: SparkSession, root: str) -> DataFrame:
     """Kept listings without any bar from the start date."""
     s = Sources(spark, root)
@@ -347,14 +370,14 @@ def excess_returns(spark: SparkSession, root: str) -> DataFrame:
     return Sources(spark, root).excess_returns
 
 
-def count_outperformers(spark: SparkSession, root: str) -> DataFrame:
-    """For 2022: the benchmark's return, assets with a return and how many beat it."""
-    return returns.count_outperformers(Sources(spark, root).period_returns, QUESTION_YEAR)
+def count_outperformers(spark: SparkSession, root: str, year: int = QUESTION_YEAR) -> DataFrame:
+    """For one year (2022): the benchmark's return, assets with a return and how many beat it."""
+    return returns.count_outperformers(Sources(spark, root, year).period_returns, year)
 
 
-def outperformers(spark: SparkSession, root: str) -> DataFrame:
+def outperformers(spark: SparkSession, root: str, year: int = QUESTION_YEAR) -> DataFrame:
     """The assets that beat the benchmark in 2022, with the margin."""
-    return returns.outperformers(Sources(spark, root).period_returns, QUESTION_YEAR)
+    return returns.outperformers(Sources(spark, root, year).period_returns, year)
 
 
 def outperformers_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -367,9 +390,9 @@ def monthly_outperformers(spark: SparkSession, root: str) -> DataFrame:
     return returns.monthly_outperformers(Sources(spark, root).monthly_returns)
 
 
-def return_extremes(spark: SparkSession, root: str) -> DataFrame:
+def return_extremes(spark: SparkSession, root: str, year: int = QUESTION_YEAR, k: int = TOP_K) -> DataFrame:
     """The best and the worst asset of 2022."""
-    return returns.return_extremes(Sources(spark, root).period_returns, QUESTION_YEAR, TOP_K)
+    return returns.return_extremes(Sources(spark, root, year).period_returns, year, k)
 
 
 def return_extremes_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -397,9 +420,31 @@ def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     return returns.rolling_volatility(Sources(spark, root).prices)
 
 
-def approx_return_percentiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_return_percentiles(spark: SparkSession, root: str, year: int = QUESTION_YEAR) -> DataFrame:
     """Approximate percentiles of the assets' 2022 returns."""
-    return returns.approx_return_percentiles(Sources(spark, root).period_returns, QUESTION_YEAR)
+    return returns.approx_return_percentiles(Sources(spark, root, year).period_returns, year)
+
+
+def benchmark_relative_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's month return against the benchmark's, with a running count of the months it won."""
+    return performance.benchmark_relative_monthly(Sources(spark, root).monthly_returns)
+
+
+def momentum_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the mean return of the assets grouped by their return of the month before."""
+    return performance.momentum_deciles(Sources(spark, root).monthly_returns)
+
+
+def risk_adjusted_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset and year, the mean daily gain over the benchmark against its fluctuation (Sharpe ratio)."""
+    return performance.risk_adjusted_returns(Sources(spark, root).prices)
+
+
+def total_returns_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's yearly return with its dividends reinvested, next to the price-only return."""
+    s = Sources(spark, root)
+    table = materialize(s.prices.select("date", "ticker", "close", "year", "year_accumulated_variation"))
+    return performance.total_returns_by_year(returns.period_returns(table), table, s.dividends)
 
 
 # Dividends.
@@ -434,35 +479,35 @@ def rank_sectors_by_asset_count(spark: SparkSession, root: str) -> DataFrame:
     return sectors.rank_sectors_by_asset_count(Sources(spark, root).members)
 
 
-def rank_sectors_by_mean_return(spark: SparkSession, root: str) -> DataFrame:
+def rank_sectors_by_mean_return(spark: SparkSession, root: str, year: int = QUESTION_YEAR) -> DataFrame:
     """Sectors ranked by the mean 2022 return of their members."""
-    s = Sources(spark, root)
-    return sectors.rank_sectors_by_mean_return(s.members, s.period_returns, QUESTION_YEAR)
+    s = Sources(spark, root, year)
+    return sectors.rank_sectors_by_mean_return(s.members, s.period_returns, year)
 
 
-def rank_sectors_by_outperformers(spark: SparkSession, root: str) -> DataFrame:
+def rank_sectors_by_outperformers(spark: SparkSession, root: str, year: int = QUESTION_YEAR) -> DataFrame:
     """Sectors ranked by members beating the benchmark in 2022."""
-    s = Sources(spark, root)
-    return sectors.rank_sectors_by_outperformers(s.members, s.excess_returns, s.period_returns, QUESTION_YEAR)
+    s = Sources(spark, root, year)
+    return sectors.rank_sectors_by_outperformers(s.members, s.excess_returns, s.period_returns, year)
 
 
-def sector_leaders(spark: SparkSession, root: str) -> DataFrame:
+def sector_leaders(spark: SparkSession, root: str, year: int = QUESTION_YEAR) -> DataFrame:
     """For each measure (assets, outperformers, mean return, dividends), the leading sector."""
-    s = Sources(spark, root)
+    s = Sources(spark, root, year)
     paid = div.sector_dividend_totals(s.members, s.dividends)
-    return sectors.sector_leaders(s.members, s.period_returns, s.excess_returns, paid, QUESTION_YEAR)
+    return sectors.sector_leaders(s.members, s.period_returns, s.excess_returns, paid, year)
 
 
-def sector_return_extremes(spark: SparkSession, root: str) -> DataFrame:
+def sector_return_extremes(spark: SparkSession, root: str, year: int = QUESTION_YEAR) -> DataFrame:
     """Per sector, its best and worst member in 2022."""
-    s = Sources(spark, root)
-    return sectors.sector_return_extremes(s.members, s.period_returns, QUESTION_YEAR)
+    s = Sources(spark, root, year)
+    return sectors.sector_return_extremes(s.members, s.period_returns, year)
 
 
-def return_rank_within_sector(spark: SparkSession, root: str) -> DataFrame:
+def return_rank_within_sector(spark: SparkSession, root: str, year: int = QUESTION_YEAR) -> DataFrame:
     """Each member's 2022 return rank within its sector."""
-    s = Sources(spark, root)
-    return sectors.return_rank_within_sector(s.members, s.period_returns, QUESTION_YEAR)
+    s = Sources(spark, root, year)
+    return sectors.return_rank_within_sector(s.members, s.period_returns, year)
 
 
 def sector_dividend_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -477,10 +522,10 @@ def sector_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
     return sectors.sector_monthly_returns(s.members, s.monthly_returns)
 
 
-def approx_sector_median_returns(spark: SparkSession, root: str) -> DataFrame:
+def approx_sector_median_returns(spark: SparkSession, root: str, year: int = QUESTION_YEAR) -> DataFrame:
     """Per sector, member count and approximate median 2022 return."""
-    s = Sources(spark, root)
-    return sectors.approx_sector_median_returns(s.members, s.period_returns, QUESTION_YEAR)
+    s = Sources(spark, root, year)
+    return sectors.approx_sector_median_returns(s.members, s.period_returns, year)
 
 
 # Streams over the landed bars.
