@@ -10,11 +10,11 @@ Pairs that meet there must then pass three exact bounds on their overlap:
 
 What is left is verified once per pair on the full sets.
 
-Only the classes of similar texts are wanted, not all pairs. So a prefix n-gram
-shared by many texts first links each of them to one text, then to one text of
-each class so far, and pairs inside a connected class are never formed. Once few
-pairs of different classes are left, or rounds hardly link any more, a last pass
-tests every one of them.
+Only the classes of similar texts are wanted, not all pairs. So the first rounds
+look at a few prefix n-grams of each text: one that many texts share links each
+of them to one text, then to one text of each class so far. Once few pairs of
+different classes are left, or rounds hardly link any more, a last pass over all
+prefix n-grams tests every pair that is not yet in one class.
 
 Texts are told apart by 64-bit hashes of their n-grams and sets.
 """
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
 from tickerlake.llm.hashing import LOWER, combine, hash_spans, join_texts, mix, word_bounds
-from tickerlake.llm.storage import stored
+from tickerlake.llm.storage import scratch, stored
 
 #: How often n-grams occur is counted in so many cells, shared by all n-grams of the same low hash bits.
 COUNT_CELLS = 1 << 18
@@ -40,7 +40,9 @@ RANGES = 64
 COARSE_RANGES = 16
 #: Prefixes are longer than needed by the size of the set divided by this, and similar texts meet that much more often.
 EXTRA = 20
-#: The last pass starts when it forms at most so many pairs for each shared prefix n-gram of a text.
+#: The first rounds look at so many prefix n-grams of a text, or up to twice as many.
+FEW_GRAMS = 8
+#: The last pass starts when the rounds before it would form at most so many pairs for each shared prefix n-gram of a text.
 PAIRS_PER_ROW = 4
 #: It also starts once a round adds at most this share of all links.
 SETTLED = 0.02
@@ -192,14 +194,14 @@ class _Sets:
             "ngram-ranges",
         )
 
-    def grams(self, pairs: DataFrame) -> DataFrame:
+    def grams(self, pairs: DataFrame, folder: str) -> DataFrame:
         """The full sets of the texts in ``pairs``, hashed again from the texts."""
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        owners = stored(self.ranges.join(wanted, "set_id", "left_semi").select("doc_id"), "candidate-texts")
+        owners = stored(self.ranges.join(wanted, "set_id", "left_semi").select("doc_id"), "candidate-texts", folder)
         if owners.count() <= MOST_BROADCAST:
             owners = F.broadcast(owners)  # else the texts are exchanged
         found = self.texts.join(owners, "doc_id", "left_semi").mapInArrow(_full_sets(self.width), "set_id long, grams array<long>")
-        return stored(found, "ngram-sets")
+        return stored(found, "ngram-sets", folder)
 
     def split_runs(self, rows: DataFrame) -> DataFrame:
         """The rows of those n-grams that still join texts of different classes.
@@ -219,8 +221,11 @@ class _Sets:
         counts = self.ranges.select("set_id", F.struct(*coarse).alias("coarse"))
         return kept.join(counts, (F.col("id") == F.col("set_id")) & (F.col("run") >= LONG_RUN), "left").drop("set_id", "run")
 
-    def pairs(self, rows: DataFrame, other: DataFrame) -> DataFrame:
-        """The similar pairs (``a``, ``b``) of different classes that meet at an n-gram in ``rows`` and ``other``."""
+    def pairs(self, rows: DataFrame, other: DataFrame, whole: bool, folder: str) -> DataFrame:
+        """The similar pairs (``a``, ``b``) of different classes that meet at an n-gram in ``rows`` and ``other``.
+
+        Only where both hold all shared n-grams of a pair (``whole``) does their number bound the overlap.
+        """
         other = other.select(*[F.col(c).alias(f"{c}_b") for c in ("gram", "id", "n", "at", "component", "coarse")])
         rest = F.least(F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b"))
         need = _overlap(F.col("n"), F.col("n_b"), self.percent)
@@ -241,12 +246,12 @@ class _Sets:
             )
             .groupBy("a", "b", "need")
             .agg(F.count_distinct("gram").alias("common"), F.min("rest").alias("rest"))
-            .where("common + rest >= need")
+            .where("common + rest >= need" if whole else "true")
         )
         for side in "ab":
             met = met.join(self.ranges.select(F.col("set_id").alias(side), F.col("ranges").alias(f"ranges_{side}")), side)
-        met = stored(met.where(_within_ranges("ranges_a", "ranges_b") >= F.col("need")).select("a", "b", "need"), "candidate-pairs")
-        grams = self.grams(met)
+        met = stored(met.where(_within_ranges("ranges_a", "ranges_b") >= F.col("need")).select("a", "b", "need"), "candidate-pairs", folder)
+        grams = self.grams(met, folder)
         for side in "ab":
             met = met.join(grams.select(F.col("set_id").alias(side), F.col("grams").alias(f"grams_{side}")), side)
         return met.where(F.size(F.array_intersect("grams_a", "grams_b")) >= F.col("need")).select("a", "b")
@@ -333,26 +338,34 @@ def similar_classes(documents: DataFrame, percent: int = 80, width: int = 5) ->
     sets = _Sets(summaries.where("n > 0"), texts, shared, width, percent)
 
     spark = documents.sparkSession
+    # A longer text keeps a smaller share of its n-grams; what it keeps, similar texts keep too.
+    share = F.pow(F.lit(2), F.greatest(F.lit(0), F.floor(F.log2(F.col("n") / (4 * FEW_GRAMS))))).cast("long")
+    few = stored(shared.where(F.pmod(F.xxhash64("gram"), share) == 0), "few-ngrams")
     classes = spark.createDataFrame([], "node long, component long")
-    links, turn, settled = None, 0, False
+    links, turn, last = None, 0, False
     while True:
-        rows = shared.join(classes, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")).drop("node")
-        rows = stored(sets.split_runs(rows), "split-ngrams")
-        n_rows, n_pairs = _pairs_between_classes(rows)
-        last = settled or n_pairs <= PAIRS_PER_ROW * n_rows
-        other = rows
-        if not last:
-            # At first one text for each n-gram, then one of each class.
-            groups = [F.col("gram").alias("_gram"), *([F.col("component").alias("_class")] if turn else [])]
-            best = F.max_by(F.struct("gram", "id", "n", "at", "component", "coarse"), F.struct("typical", "id"))
-            other = rows.groupBy(*groups).agg(best.alias("best")).select("best.*")
-        found = stored(sets.pairs(rows, other), "similar-pairs")
-        settled = turn > 0 and found.count() <= SETTLED * links.count() if links is not None else turn > 0
-        if not found.isEmpty():
+        with scratch(spark) as folder:
+            rows = (shared if last else few).join(classes, F.col("id") == F.col("node"), "left")
+            rows = rows.withColumn("component", F.coalesce("component", "id")).drop("node")
+            rows = stored(sets.split_runs(rows), "split-ngrams", folder)
+            other = rows
+            if not last:
+                n_rows, n_pairs = _pairs_between_classes(rows)
+                if n_pairs <= PAIRS_PER_ROW * n_rows:
+                    last = True
+                    continue
+                # At first one text for each n-gram, then one of each class.
+                groups = [F.col("gram").alias("_gram"), *([F.col("component").alias("_class")] if turn else [])]
+                best = F.max_by(F.struct("gram", "id", "n", "at", "component", "coarse"), F.struct("typical", "id"))
+                other = rows.groupBy(*groups).agg(best.alias("best")).select("best.*")
+            found = stored(sets.pairs(rows, other, last, folder), "similar-pairs")
+        n_found = found.count()
+        if n_found:
             links = found if links is None else links.unionByName(found)
             classes = stored(connected_components(links), "classes")
         if last:
             break
+        last = turn > 0 and (links is None or n_found <= SETTLED * links.count())
         turn += 1
     members = summaries.join(classes, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set_id").alias("class")
