@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from tickerlake import jobs
 from tickerlake.plans import etl, prices, registry
 from tickerlake import schemas
 from tickerlake.sinks.tables import read_table
+from tickerlake.sources import staging
 
 
 def _rows(df):
@@ -41,3 +44,16 @@ def test_rerun_gives_the_same_tables_without_doubling(spark):
     expected_registry = registry.build_registry(sources.listings, sources.profiles)
     published = read_table(spark, f"{tables}/registry", schemas.REGISTRY)
     assert _rows(published) == _rows(expected_registry)
+
+
+def test_a_large_staged_file_without_free_text_is_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 1).select("id", F.concat(F.lit("T"), "id").alias("ticker"))
+    staging.stage_dataset(rows, str(tmp_path), "quotes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        read = staging.read_staged(spark, str(tmp_path), "quotes", rows.schema, free_text=False)
+        tasks = read.groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 1 and sum(t["count"] for t in tasks) == 50_000
+        assert read.exceptAll(rows).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -35,6 +35,8 @@ STAGED_SCHEMAS = {
     PROFILES_DATASET: schemas.PROFILES,
     HISTORY_DATASET: schemas.HISTORY,
 }
+#: Datasets whose texts are names, descriptions and the like.
+FREE_TEXT = {LISTINGS_DATASET, PROFILES_DATASET}
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def scanned_datasets(landed: Landed) -> dict[str, DataFrame]:
 
 def _counts(spark: SparkSession, staging_root: str) -> DataFrame:
     counts = [
-        read_staged(spark, staging_root, name, schema)
+        read_staged(spark, staging_root, name, schema, name in FREE_TEXT)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("dataset"), "row_count")
         for name, schema in STAGED_SCHEMAS.items()
@@ -88,7 +90,7 @@ def extract_and_stage(spark: SparkSession, landed: Landed, staging_root: str) ->
 
 def read_staged_datasets(spark: SparkSession, staging_root: str) -> dict[str, DataFrame]:
     """The four staged datasets, each read back with its declared schema."""
-    return {name: read_staged(spark, staging_root, name, schema) for name, schema in STAGED_SCHEMAS.items()}
+    return {name: read_staged(spark, staging_root, name, schema, name in FREE_TEXT) for name, schema in STAGED_SCHEMAS.items()}
 
 
 def publish_tables(registry: DataFrame, prices: DataFrame, target_root: str) -> DataFrame:

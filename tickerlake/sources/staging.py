@@ -34,7 +34,6 @@ EMPTY_MARK = "\u0000"
 READ_OPTIONS = {
     **CSV_OPTIONS,
     "emptyValue": EMPTY_MARK,
-    "multiLine": "true",
     "mode": "FAILFAST",
     "enforceSchema": "false",
 }
@@ -56,13 +55,15 @@ def stage_dataset(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def read_staged(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+def read_staged(spark: SparkSession, root: str, name: str, schema: T.StructType, free_text: bool = True) -> DataFrame:
     """Read staged dataset ``name`` back with its declared schema.
 
     The header must name the declared columns; a malformed record fails the
-    read instead of turning into NULLs.
+    read instead of turning into NULLs. Free text may hold line breaks, so its
+    files are read whole; without it (``free_text=False``) several tasks share
+    a large file.
     """
-    raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(dataset_path(root, name))
+    raw = spark.read.schema(schema).options(**READ_OPTIONS, multiLine=free_text).csv(dataset_path(root, name))
     return raw.select(
         *[
             F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
