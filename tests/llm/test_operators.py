@@ -185,5 +185,24 @@ def test_vectors_link_as_in_brute_force(spark):
     assert found[80].component_id == 0 and all(found[i].n_links == 0 and found[i].kept for i in range(90, 94))
 
 
+@pytest.mark.parametrize("cosine", [0.99, 0.88])
+def test_links_inside_a_large_group_are_found(spark, cosine):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(6000, 64))
+    x[::3] = rng.normal(size=64) + x[::3] * np.sqrt(1 / cosine - 1)  # a third of all rows, with about this cosine
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vector_duplicates.similar_vectors(rows).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = np.array([found[i] for i in range(len(x))])
+    assert (got <= linked).all() and got.sum() >= 0.9 * linked.sum() > 0
+
+
+def test_copies_of_one_vector_are_all_linked(spark):
+    rows = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(50)], "vec_id long, embedding array<double>")
+    found = vector_duplicates.similar_vectors(rows).collect()
+    assert all(r.n_links == 49 and r.component_id == 0 for r in found)
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert jobs.word_tokenizer().startswith(os.environ["TOKENIZER_DIR"])

@@ -1,7 +1,8 @@
 """Near duplicates among embeddings through a pivot-permutation index.
 
-A sample of the vectors serves as pivots. Each vector is described by its
-nearest pivots in order. Vectors are filed under each of these pivots; two
+A sample of the vectors serves as pivots; no two of them are near copies, so a
+large group of near copies has few pivots and its members share them. Each
+vector is described by its nearest pivots in order. Vectors are filed under each of these pivots; two
 vectors are compared if they share enough of them, and their exact cosine
 decides. Under a pivot with many vectors, blocks of them are compared in
 parallel tasks, as matrix products.
@@ -21,6 +22,8 @@ from tickerlake.llm.storage import stored
 
 #: Vectors of one pivot in a block; a task compares two blocks.
 BLOCK = 1024
+#: Two pivots have a cosine below the threshold less this, so that loose groups have few pivots as well.
+PIVOT_MARGIN = 0.1
 
 
 def _usable(embedding: str) -> Column:
@@ -35,6 +38,46 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _apart(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """The rows of ``unit`` whose cosine with every earlier row chosen is below ``cosine``."""
+    free, chosen = np.ones(len(unit), bool), []
+    for i in range(len(unit)):
+        if free[i]:
+            chosen.append(i)
+            free &= unit @ unit[i] < cosine
+    return unit[chosen]
+
+
+def _far(pivots: np.ndarray, cosine: float):
+    """The vectors whose cosine with every pivot is below ``cosine``."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), 4096):
+                part = frame.iloc[at : at + 4096]
+                yield part[(_unit(part["embedding"]) @ pivots.T < cosine).all(axis=1)]
+
+    return run
+
+
+def _draw_pivots(vectors: DataFrame, most: int, cosine: float) -> np.ndarray | None:
+    """Up to ``most`` unit vectors, no two with a cosine of ``cosine`` or more; fewer only if every vector is that near to one.
+
+    What is left out for being near another is replaced by draws from the
+    vectors that are far from all pivots so far.
+    """
+    pivots, rest = None, vectors
+    while pivots is None or len(pivots) < most:
+        missing = most - (0 if pivots is None else len(pivots))
+        sample = rest.orderBy(F.xxhash64("vec_id", F.lit(5)), "vec_id").limit(missing).toPandas()
+        if sample.empty:
+            break
+        drawn = _apart(_unit(sample["embedding"]), cosine)
+        pivots = drawn if pivots is None else np.concatenate((pivots, drawn))
+        rest = vectors.mapInPandas(_far(pivots, cosine), vectors.schema)
+    return pivots
+
+
 def _file(pivots: np.ndarray, nearest: int):
     """Each vector once under each of its nearest pivots."""
 
@@ -119,10 +162,10 @@ def similar_vectors(
     vectors = embeddings.select("vec_id", "embedding").where(_usable("embedding"))
     count = vectors.count()
     n_pivots = min(most_pivots, max(16, int(pivot_factor * count**0.5)))
-    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(5)), "vec_id").limit(n_pivots).toPandas()
-    if sample.empty:
+    pivots = _draw_pivots(vectors, n_pivots, threshold - PIVOT_MARGIN)
+    if pivots is None:
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    pivots = _unit(sample["embedding"])
+    shared = min(shared, len(pivots))
     filed = vectors.mapInPandas(
         _file(pivots, nearest), "vec_id long, pivot int, pivots array<int>, unit array<double>"
     )
