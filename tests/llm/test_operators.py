@@ -172,6 +172,20 @@ def test_repeated_lines_keep_the_earliest(spark):
     assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()} == {1: rows[0][1], 2: "short\n", 3: "short", 4: None}
 
 
+def test_repeated_passages_are_found_wherever_they_start(spark):
+    rng = random.Random(7)
+    words = lambda n: " ".join(sentence(rng, n))
+    passage = sentence(rng, 60)
+    rows = [(1, f"é {words(70)} {' '.join(passage)} {words(30)}"), (2, f"éé {words(9)}  {' '.join(passage).upper()} {words(90)}")]
+    rows += [(3, words(20) + "\n" + "\n".join(" ".join(passage[i : i + 3]) for i in range(0, 60, 3)) + "\n" + words(5)), (4, None), (5, words(200))]
+    found = repeated_lines.repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    assert sorted((r.doc_id, r.n_words, r.kept_doc_id) for r in found) == [(2, 60, 1), (3, 60, 1)]
+    for r in found:
+        assert texts[r.doc_id][r.start : r.end].lower().split() == passage
+        assert texts[1][r.kept_start :].split()[:60] == passage
+
+
 def test_vectors_link_as_in_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(60, 16))

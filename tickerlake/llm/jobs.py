@@ -93,8 +93,8 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def find_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every line of any document that an earlier line repeats."""
-    return lines.repeated_lines(_table(spark, source_dir, "documents"))
+    """List every line and every longer passage of any document that already occurs earlier."""
+    return lines.repeated_text(_table(spark, source_dir, "documents"))
 
 
 def group_similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,16 +1,32 @@
-"""Lines that repeat across a corpus, found by grouping their digests."""
+"""Lines and longer passages that repeat across a corpus.
+
+Lines are found by grouping their digests. A passage may start and end anywhere,
+also across lines. To find it, few n-grams of each text are chosen by their
+content alone, so that equal passages have equal choices. Only around those that
+occur again are all windows of words compared; windows that follow one another
+in both places form a passage.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.llm.hashing import LOWER, combine, hash_spans, join_texts, word_bounds
 from tickerlake.llm.storage import stored
 
+#: Passages of at least so many words are found wherever they start.
+PASSAGE = 50
+#: Words of the n-grams that are chosen to find them; every passage holds a chosen one.
+CHOSEN = 26
+#: Bytes of text that are hashed at once.
+PIECE = 1 << 22
+
 
 def text_lines(text: str, min_words: int) -> Iterator[tuple[int, int, int, bytes]]:
     """Start, end (code points), words and 16-byte digest of each line of at least ``min_words`` words.
@@ -49,6 +65,130 @@ def _lines(min_words: int):
     return run
 
 
+class _Words:
+    """The words of several texts: their hashes, A-Z lower-cased, and their places."""
+
+    def __init__(self, texts: list[bytes]):
+        data, self.offsets = join_texts(texts)
+        self.starts, self.ends = word_bounds(data)
+        self.hashes = hash_spans(LOWER[data], self.starts, self.ends)
+        self.borders = np.searchsorted(self.starts, self.offsets)
+        self.owner = np.repeat(np.arange(len(texts)), np.diff(self.borders))
+        self.chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+        #: Whether the window that starts at a word lies in one text.
+        self.whole = self.owner[: 1 - PASSAGE] == self.owner[PASSAGE - 1 :]
+
+    def code_points(self, at: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        return self.chars[at] - self.chars[self.offsets[owner]]
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, _Words]]:
+    """The words of the batch's texts, some texts at a time, with the row of the first one."""
+    texts, first, size = [], 0, 0
+    for at, text in enumerate(batch.column("text")):
+        texts.append(text.as_py() or b"")
+        size += len(texts[-1])
+        if size >= PIECE or at == batch.num_rows - 1:
+            words = _Words(texts)
+            if words.whole.any():
+                yield first, words
+            texts, first, size = [], at + 1, 0
+
+
+def _slide(x: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``size`` neighbours."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        x = pick(x[:-step], x[step:])
+        width += step
+    return x
+
+
+def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In each window of ``PASSAGE`` words the n-gram with the lowest hash."""
+    grams_in_window = PASSAGE - CHOSEN + 1
+    for batch in batches:
+        for first, words in _pieces(batch):
+            grams = combine(words.hashes, CHOSEN)
+            lowest = np.where(words.whole, _slide(grams, grams_in_window, np.minimum), 0)
+            edge = np.zeros(grams_in_window - 1, np.uint64)
+            at = np.flatnonzero(_slide(np.concatenate((edge, lowest, edge)), grams_in_window, np.maximum) == grams)
+            owner = words.owner[at]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(pa.array(first + owner)),
+                    pa.array((at - words.borders[owner]).astype(np.int32)),
+                    pa.array(grams[at].view(np.int64)),
+                ],
+                ["doc_id", "at", "gram"],
+            )
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows of ``PASSAGE`` words that hold an n-gram listed in ``places``."""
+    for batch in batches:
+        places = batch.column("places")
+        for first, words in _pieces(batch):
+            own = places.slice(first, len(words.offsets) - 1)
+            listed = own.flatten().to_numpy(zero_copy_only=False)
+            base = np.repeat(words.borders[:-1], own.value_lengths().to_numpy(zero_copy_only=False))
+            steps = np.zeros(len(words.hashes) + 1, np.int64)
+            np.add.at(steps, np.maximum(base, base + listed + CHOSEN - PASSAGE), 1)
+            np.add.at(steps, base + listed + 1, -1)
+            at = np.flatnonzero((np.cumsum(steps)[: len(words.whole)] > 0) & words.whole)
+            owner = words.owner[at]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(pa.array(first + owner)),
+                    pa.array((at - words.borders[owner]).astype(np.int32)),
+                    pa.array(words.code_points(words.starts[at], owner)),
+                    pa.array(words.code_points(words.ends[at + PASSAGE - 1], owner)),
+                    pa.array(combine(words.hashes, PASSAGE)[at].view(np.int64)),
+                ],
+                ["doc_id", "at", "start", "end", "gram"],
+            )
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Every passage of at least ``PASSAGE`` words that already occurs earlier, wherever it starts.
+
+    Columns and ranks are those of ``repeated_lines``. Words are runs without
+    ASCII white space, A-Z lower-cased. Each row is one stretch of words equal to
+    the one at ``kept_start``; stretches with different origins may overlap. Where
+    a text repeats itself, its first ``PASSAGE`` words of the repetition stay.
+    """
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    chosen = stored(texts.mapInArrow(_chosen, "doc_id long, at int, gram long"), "chosen-ngrams")
+    common = chosen.groupBy(F.col("gram").alias("_gram")).agg(F.count("*").alias("n")).where("n > 1")
+    common = stored(common, "common-ngrams")  # joined as plain rows, so that a very common n-gram can be divided
+    places = (
+        chosen.join(common, F.col("gram") == F.col("_gram"))
+        .groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.collect_set("at").alias("places"))  # at most the words of one text
+    )
+    near = texts.join(places, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    windows = stored(near.mapInArrow(_windows, "doc_id long, at int, start long, end long, gram long"), "passage-windows")
+    groups = windows.groupBy(F.col("gram").alias("_gram")).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "start")).alias("kept"))
+    again = windows.join(groups.where("n > 1"), F.col("gram") == F.col("_gram"))
+    again = again.where(~F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) | (F.col("at") >= F.col("kept.at") + PASSAGE))
+    again = again.select(
+        "doc_id", "at", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"), (F.col("at") - F.col("kept.at")).alias("shift")
+    )
+    keys = ["doc_id", "kept_doc_id", "shift"]
+    runs = again.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy(*keys).orderBy("at")))
+    return (
+        runs.groupBy(*keys, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.count("*") + PASSAGE - 1).alias("n_words"), F.min("kept_start").alias("kept_start"))
+        .select("doc_id", "start", "end", "n_words", "kept_doc_id", "kept_start")
+    )
+
+
+def repeated_text(documents: DataFrame, min_words: int = 5) -> DataFrame:
+    """All repeated lines and all repeated passages; a line may also lie in a passage."""
+    return repeated_lines(documents, min_words).unionByName(repeated_passages(documents))
+
+
 def repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     """Every line that already occurs earlier, with its place and the place of the occurrence that stays.
 
