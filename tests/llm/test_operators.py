@@ -109,6 +109,19 @@ def test_personal_data_is_found_also_next_to_other_numbers(spark):
     assert clean[0] == "é call [PHONE] now, [CARD] or [EMAIL] at [IP]" and clean[91] is None
 
 
+@pytest.mark.parametrize("plain", [0, 5])
+def test_personal_data_is_found_in_forms_that_no_plain_rule_matches(spark, plain):
+    # Made up for the test.
+    rows = [(i, "ask jo.doe [at] example.com. Or call (786) 555-0259 now") for i in range(30)]
+    rows += [(40 + i, "call +1 (786) 555-0259 or x@example.com") for i in range(plain)]
+    rows += [(90, "al(at)mail [dot] example [dot] org"), (91, "ten (at) 3.50 each, see (1998) 1023-1034")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    assert found[0].spans == "email:4:27,phone:37:51" and found[0].base_spans == found[91].spans == ""
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert (clean[0], clean[90], clean[91]) == ("ask [EMAIL]. Or call [PHONE] now", "[EMAIL]", rows[-1][1])
+
+
 def test_near_duplicates_equal_brute_force(documents, texts, nothing):
     sets = {}
     for i, text in enumerate(texts):

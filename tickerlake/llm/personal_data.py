@@ -7,6 +7,11 @@ format and context decide. The trees learn from the spans that the plain rules
 confirm anywhere in the corpus, and each kind's threshold is the lowest score at
 which nearly all candidates are confirmed ones.
 
+Some candidates have a form that the plain rules never match: e-mail addresses
+such as ``name [at] host.com`` and phone numbers without ``+``. That no rule
+confirms them says nothing against them, so they are not learned from, and they
+count whenever they are valid.
+
 All work on texts is done by Spark's own functions. Training needs only the
 number of candidates for each combination of features, a table of bounded size.
 """
@@ -34,7 +39,7 @@ RULES = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATES = {
-    "email": rf"(?<!{_LOCAL})[A-Za-z0-9]{_LOCAL}*+\x20?[\[(](?:at|AT)[\])]\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[\[(](?:dot|DOT)[\])])\x20?[A-Za-z0-9-]++)++",
+    "email": rf"(?<!{_LOCAL})[A-Za-z0-9]{_LOCAL}*+\x20?[\[(](?:at|AT)[\])]\x20?[A-Za-z0-9-]++(?:(?:\.|\x20\.\x20|\x20?[\[(](?:dot|DOT)[\])]\x20?)[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])(?!\.[0-9])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])",
     "phone": r"(?:\+[0-9]{1,3}[\x20.-]?)?\([0-9]{2,4}\)[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{4}(?![0-9])",
@@ -52,8 +57,15 @@ def _valid(kind: str, value: Column) -> Column:
     if kind == "card":
         return F.length(digits).between(14, 19) & F.call_function("luhn_check", digits)
     if kind == "phone":
-        return F.length(digits).between(10, 15)
-    return F.lit(True)
+        # A year in brackets before a range of pages is no area code.
+        return F.length(digits).between(10, 15) & ~value.rlike(r"^\((?:19|20)[0-9]{2}\)")
+    # Prices and times follow "(at)" too, but do not end like a host.
+    return value.contains("@") | value.rlike(r"[.\])]\x20?[A-Za-z]{2,}$")
+
+
+def _judged(kind: str, value: Column) -> Column:
+    """Whether the plain rules can match a candidate of this form at all."""
+    return {"email": F.lit(False), "phone": value.startswith("+")}.get(kind, F.lit(True))
 
 
 def _matches(text: str, found: str, pieces: str, kind: int) -> Column:
@@ -115,6 +127,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
                 s["value"].rlike(r"[\x20().-]").cast("int").alias("spaced"),
                 s["before"].rlike(CUES).cast("int").alias("cue"),
                 F.least(F.length(s["value"]), F.lit(24)).alias("length"),
+                _judged(kind, s["value"]).alias("judged"),
             ),
         )
 
@@ -175,14 +188,15 @@ def fit_selector(candidates: DataFrame, precision: float = 0.9):
     """Learn which candidates are personal data; returns a function from a candidate to a condition.
 
     Whatever its score, a candidate with a wrong check digit or an impossible address part is none.
+    One of a form that the plain rules never match needs no score.
     """
     known = F.transform("sure", lambda s: F.struct(s["start"], s["end"], s["kind"]))
     rows = candidates.select(
         F.explode(F.transform("maybe", lambda s: F.struct(s.alias("s"), F.array_contains(known, F.struct(s["start"], s["end"], s["kind"])).alias("hit")))).alias("c")
     )
-    table = rows.groupBy(*[F.col(f"c.s.{f}").alias(f) for f in FEATURES]).agg(F.count_if("c.hit").alias("yes"), F.count("*").alias("n")).collect()
+    table = rows.where("c.s.judged").groupBy(*[F.col(f"c.s.{f}").alias(f) for f in FEATURES]).agg(F.count_if("c.hit").alias("yes"), F.count("*").alias("n")).collect()
     if not table:
-        return lambda span: F.lit(False)
+        return lambda span: (span["valid"] == 1) & ~span["judged"]
     x = np.array([[r[f] for f in FEATURES] for r in table])
     yes = np.array([r["yes"] for r in table], float)
     no = np.array([r["n"] for r in table], float) - yes
@@ -199,7 +213,7 @@ def fit_selector(candidates: DataFrame, precision: float = 0.9):
     def chosen(span: Column) -> Column:
         total = sum((_as_column(t, span) for t in trees[1:]), _as_column(trees[0], span))
         limit = F.element_at(F.array(*[F.lit(v) for v in limits]), span["kind"] + 1)
-        return (span["valid"] == 1) & (total >= limit)
+        return (span["valid"] == 1) & (~span["judged"] | (total >= limit))
 
     return chosen
 
