@@ -139,6 +139,14 @@ def test_near_duplicates_equal_brute_force(documents, texts, nothing):
     assert near_duplicates.similar_classes(nothing).count() == 0
 
 
+def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(sentence(rng, 60)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, c), (7, c), (2, d), (9, None), (9, None)]
+    kept = near_duplicates.keep_one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (7, c), (2, d), (9, None), (9, None)], key=str)
+
+
 def test_tokens_equal_the_library(documents, texts):
     tokenizer = Tokenizer.from_file(jobs.word_tokenizer())
     for r in tokens.encode_documents(documents, jobs.word_tokenizer(), lexicon_size=50).collect():

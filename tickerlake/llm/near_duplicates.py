@@ -378,6 +378,22 @@ def similar_classes(documents: DataFrame, percent: int = 80, width: int = 5) ->
 
 
 def keep_one_of_each_class(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """The documents without near duplicates: of each class the one with the smallest ``doc_id`` stays."""
-    repeats = similar_classes(documents, percent, width).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(repeats, "doc_id", "left_anti")
+    """The documents without near duplicates: exactly one row of each class stays, one with the smallest ``doc_id``.
+
+    Ids may be missing or repeat; a NULL stays only if its class has no other id.
+    Rows without words belong to no class and all stay.
+    """
+    # Rows of one key have the same id and text, so they are in one class.
+    keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = similar_classes(keyed.select(F.col("_row").alias("doc_id"), "text"), percent, width).where("n_shingles > 0")
+    members = classes.groupBy(F.col("doc_id").alias("_member")).agg(F.min("component_id").alias("class"), F.count("*").alias("n"))
+    ids = keyed.select("_row", "doc_id").distinct()
+    members = stored(members.join(ids, F.col("_member") == F.col("_row")).select("_row", "doc_id", "class", "n"), "class-members")
+    first = members.groupBy(F.col("class").alias("_class")).agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "_row")).alias("first"))
+    marked = members.join(first, F.col("class") == F.col("_class")).select("_row", "n", (F.col("_row") == F.col("first._row")).alias("stays"))
+    marked = stored(marked.where("n > 1 OR NOT stays"), "repeated-rows")
+    single = keyed.join(marked.select("_row"), "_row", "left_anti").select(*documents.columns)
+    several = marked.where("stays").select("_row")
+    if several.isEmpty():
+        return single
+    return single.unionByName(keyed.join(several, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns))
