@@ -190,7 +190,9 @@ def read_archives(files: DataFrame, range_bytes: int = 4 << 20) -> DataFrame:
     ranges = files.select("path", "length", F.explode(starts).alias("start")).select(
         "path", "start", F.least(F.col("start") + range_bytes, "length").alias("end")
     )
-    return ranges.repartition("path", "start").mapInArrow(_read, RECORD_SCHEMA)
+    # With a number of its own, adaptive execution does not merge the few small rows into one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(_read, RECORD_SCHEMA)
 
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,8 +138,13 @@ def mix_sources(
 
 
 def repeat_by_mix(documents: DataFrame, **settings) -> DataFrame:
-    """The mix itself: each document as many times as ``mix_sources`` takes it, with its columns as they are."""
-    mixed = mix_sources(documents, **settings).where("copies > 0")
-    copies = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)
+    """The mix itself: each document as many times as ``mix_sources`` takes it, with its columns as they are.
+
+    Every row is drawn for itself, whatever its id; rows equal in all columns
+    are drawn alike.
+    """
+    key = F.xxhash64("*").alias("key")
+    mixed = mix_sources(documents.select(key.alias("doc_id"), "source", "text"), **settings).where("copies > 0")
+    copies = mixed.groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies"))
+    taken = documents.select(F.struct("*").alias("row"), key).join(copies, "key")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

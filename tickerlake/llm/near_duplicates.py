@@ -384,16 +384,17 @@ def keep_one_of_each_class(documents: DataFrame, percent: int = 80, width: int =
     Rows without words belong to no class and all stay.
     """
     # Rows of one key have the same id and text, so they are in one class.
-    keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-    classes = similar_classes(keyed.select(F.col("_row").alias("doc_id"), "text"), percent, width).where("n_shingles > 0")
-    members = classes.groupBy(F.col("doc_id").alias("_member")).agg(F.min("component_id").alias("class"), F.count("*").alias("n"))
-    ids = keyed.select("_row", "doc_id").distinct()
-    members = stored(members.join(ids, F.col("_member") == F.col("_row")).select("_row", "doc_id", "class", "n"), "class-members")
-    first = members.groupBy(F.col("class").alias("_class")).agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "_row")).alias("first"))
-    marked = members.join(first, F.col("class") == F.col("_class")).select("_row", "n", (F.col("_row") == F.col("first._row")).alias("stays"))
+    key = F.xxhash64("doc_id", "text").alias("key")
+    keyed = documents.select(F.struct("*").alias("row"), key)
+    classes = similar_classes(documents.select(key.alias("doc_id"), "text"), percent, width).where("n_shingles > 0")
+    members = classes.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("class"), F.count("*").alias("n"))
+    ids = documents.select(key, "doc_id").distinct()
+    members = stored(members.join(ids, "key"), "class-members")
+    first = members.groupBy("class").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "key")).alias("first"))
+    marked = members.join(first, "class").select("key", "n", (F.col("key") == F.col("first.key")).alias("stays"))
     marked = stored(marked.where("n > 1 OR NOT stays"), "repeated-rows")
-    single = keyed.join(marked.select("_row"), "_row", "left_anti").select(*documents.columns)
-    several = marked.where("stays").select("_row")
+    single = keyed.join(marked, "key", "left_anti").select("row.*")
+    several = marked.where("stays")
     if several.isEmpty():
         return single
-    return single.unionByName(keyed.join(several, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns))
+    return single.unionByName(keyed.join(several, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))

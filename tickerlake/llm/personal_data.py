@@ -231,6 +231,11 @@ def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
+def _count_of(kind: int) -> Column:
+    # A function of two parameters would be given each span's position as the second.
+    return F.size(F.filter("sure", lambda span: span["kind"] == kind)).cast("long")
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Every document's personal data: e-mail and IP addresses, card and phone numbers.
 
@@ -241,7 +246,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     found = stored(find_candidates(documents.select("doc_id", "text")).drop("text"), "personal-data")
     spans = select_spans(found, fit_selector(found))
-    counts = [F.size(F.filter("sure", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    counts = [_count_of(i).alias(f"n_{k}") for i, k in enumerate(KINDS)]
     return spans.select("doc_id", *counts, _listed("sure").alias("base_spans"), _listed("spans").alias("spans"))
 
 
@@ -251,9 +256,9 @@ def redact(documents: DataFrame) -> DataFrame:
     Of overlapping spans the first names the replacement, which covers them
     all. ``n_chars``, if present, follows the new text; NULL texts stay NULL.
     """
-    columns = documents.columns
     found = stored(find_candidates(documents.select("text")).select("sure", "maybe").where("size(maybe) > 0"), "personal-data")
-    marked = select_spans(find_candidates(documents), fit_selector(found))
+    # The rows travel as one column, so that theirs cannot clash with the columns used here.
+    marked = select_spans(find_candidates(documents.select(F.struct("*").alias("row"), "text")), fit_selector(found))
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
 
@@ -264,5 +269,6 @@ def redact(documents: DataFrame) -> DataFrame:
         return F.struct(F.when(inside, state["out"]).otherwise(fresh).alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
 
     done = F.aggregate("spans", start, cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), (s["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    clean = marked.withColumn("text", F.when(F.size("spans") > 0, done).otherwise(F.col("text"))).select(*columns)
-    return clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in columns else clean
+    text = F.when(F.size("spans") > 0, done).otherwise(F.col("text")).alias("text")
+    clean = marked.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
+    return clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in clean.columns else clean

@@ -132,7 +132,11 @@ def judge_documents(
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The documents that ``judge_documents`` keeps, with their columns as they are.
 
-    Rows that share a ``doc_id`` are judged as one: they go when any of them does.
+    Every row is judged by its own text and host, so missing and repeated ids
+    do no harm.
     """
-    rejected = judge_documents(documents).where(~F.col("kept")).select(F.col("doc_id").alias("_rejected")).distinct()
-    return documents.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+    # Rows of one key have the same host and text, so they have the same verdict.
+    keyed = documents.select(F.struct("*").alias("row"), F.xxhash64("source", "text").alias("key"))
+    judged = judge_documents(documents.select(F.xxhash64("source", "text").alias("doc_id"), "source", "text"))
+    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(rejected, "key", "left_anti").select("row.*")

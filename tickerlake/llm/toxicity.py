@@ -156,6 +156,9 @@ class Classifier:
 def train(texts: list[bytes], toxic: np.ndarray, languages: list[str | None], epochs: int = 8, seed: int = 3) -> Classifier:
     """Fit the classifier on three quarters of the texts and calibrate each language's threshold on the rest."""
     model = Classifier.fresh(8, 8, seed)
+    if not texts:
+        model.output[:] = 0  # every text then scores 0.5
+        return model
     names = sorted({x or "" for x in languages})
     language = np.array([names.index(x or "") for x in languages])
     counts = np.ones((LANGUAGE_BUCKETS, len(names)))
