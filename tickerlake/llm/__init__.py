@@ -1,8 +1,9 @@
 """Operators for preparing language-model training data with Spark.
 
 Sharding, web archives, quality rules, personal data, near duplicates,
-tokenisation, source mixing, toxicity, repeated lines and embedding
-duplicates. Each module documents its method and its results for odd input.
+tokenisation, source mixing, toxicity, repeated lines, embedding duplicates,
+importance resampling, hard negatives and binary token shards. Each module
+documents its method and its results for odd input.
 """
 
 import sys

@@ -18,7 +18,9 @@ from tickerlake.llm import (
     personal_data,
     quality,
     repeated_lines as lines,
+    resampling,
     sharding,
+    token_shards,
     tokens,
     toxicity,
     vector_duplicates,
@@ -100,3 +102,18 @@ def find_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def group_similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all embeddings connected by a cosine of at least 0.9."""
     return vector_duplicates.similar_vectors(_table(spark, source_dir, "embeddings"), threshold=0.9)
+
+
+def resample_towards_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark texts and draw a tenth of them."""
+    drawn = resampling.resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), percent=10)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def write_and_look_up_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary shards and look every document up again by its id."""
+    documents = _table(spark, source_dir, "documents")
+    folder = fresh_path(spark, "token-shards")
+    token_shards.write_token_shards(documents, folder, word_tokenizer(), end_id=2)
+    found = token_shards.read_token_shards(spark, folder, documents.select("doc_id"))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
