@@ -154,6 +154,9 @@ class WordEncoder:
         marks = [chr(c) for c in range(33, 127) if not chr(c).isalnum()]
         pairs = [(f"Xz9{m}", f"xz9 {m}") for m in [*marks, "".join(marks), *(m + n for m in ".,')" for n in marks)]]
         self.plain = any(self._ids([a]) != self._ids([b]) for a, b in pairs)
+        merge, samples = self.tokenizer.model.tokenize, ["a", "the", "xqzjw", "internationally", "s"]
+        #: Whether a word of small letters only is merged as it stands.
+        self.direct = not self.plain and self._ids(samples) == [[t.id for t in merge(w)] for w in samples]
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
@@ -174,7 +177,13 @@ class WordEncoder:
     def _learn(self, words: list[bytes]) -> None:
         for at in range(0, len(words), 20_000):
             part = words[at : at + 20_000]
-            ids = self._ids([w.decode("utf-8", "replace") for w in part])
+            if self.direct:
+                # Without the steps before merging, most words take a third of the time.
+                merge = self.tokenizer.model.tokenize
+                others = iter(self._ids([w.decode("utf-8", "replace") for w in part if not w.isalpha()]))
+                ids = [[t.id for t in merge(w.decode())] if w.isalpha() else next(others) for w in part]
+            else:
+                ids = self._ids([w.decode("utf-8", "replace") for w in part])
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             total, known = int(lengths.sum()), len(self.numbers)
             while self.size + total > len(self.pool):
@@ -253,10 +262,14 @@ def _write(folder: str, tokenizer_file: str, end_id: int | None):
     return run
 
 
-def write_token_shards(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int | None = None) -> DataFrame:
+def write_token_shards(
+    documents: DataFrame, folder: str, tokenizer_path: str, end_id: int | None = None, shard_bytes: int = 48 << 20
+) -> DataFrame:
     """Encode every whole text and write the ids to shards in the new ``folder``, in ascending order of ``doc_id``.
 
-    ``end_id`` is appended to every document. Returns the manifest, a line a
+    ``end_id`` is appended to every document. A shard holds about
+    ``shard_bytes`` bytes of text; the larger it is, the more often a task meets
+    words that it has encoded before. Returns the manifest, a line a
     shard, which is also kept in the folder. A NULL text counts as empty.
     Documents without an id come first; those that share one keep together and
     are ordered by a hash of their texts. An empty table gives no shard.
@@ -264,7 +277,8 @@ def write_token_shards(documents: DataFrame, folder: str, tokenizer_path: str, e
     documents.sparkSession.sparkContext.addFile(tokenizer_path)
     rows = documents.select(F.col("doc_id").cast("long").alias("key"), F.col("text").cast("binary").alias("text"))
     order = ["key", F.xxhash64("text")]
-    dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = rows.repartitionByRange(size // shard_bytes + 1, *order).sortWithinPartitions(*order)
     return stored(dealt.mapInArrow(_write(folder, os.path.basename(tokenizer_path), end_id), MANIFEST), "manifest", folder)
 
 
