@@ -3,7 +3,8 @@
     python -m tickerlake <job> <source_dir> [--output PATH] [--show N]
     spark-submit --py-files tickerlake.zip -m tickerlake build_prices s3a://bucket/landed --output s3a://bucket/prices
 
-Without ``--output`` the first rows are printed; with it the result is written
+Jobs that publish or stream take ``--place``, the folder of their tables, so that
+the next run continues there. Without ``--output`` the first rows are printed; with it the result is written
 as Parquet, replacing whatever was there. ``--list`` prints the job names.
 """
 
@@ -34,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", nargs="?", help="folder of the landed <name>.parquet tables")
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--place", help="folder of the job's published or streamed tables, kept between runs")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -41,9 +43,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in job_names() or not args.source_dir:
         parser.error(f"give a job and a source folder; jobs: {', '.join(job_names())}")
+    job = getattr(jobs, args.job)
+    if args.place and "place" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} leaves no tables in a place of its own")
     # A batch run needs no web UI; leaving it off opens no port.
     spark = SparkSession.builder.appName(f"tickerlake-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    result = job(spark, args.source_dir, **({"place": args.place} if args.place else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -5,8 +5,10 @@ what it needs with declared schemas, uses the library's defaults (benchmark
 series 12 as ``CDI``, rates from 2022, bars from 2022-01-03, Brazilian listings
 with the ``.SA`` suffix, question year 2022, top 1) and returns a lazy
 DataFrame. Jobs that write tables (staging, publishing, quarantine, streams)
-write under a fresh folder in the shared root of ``spark.checkpoint.dir`` and
-return what they read back.
+return what they read back. Those that publish or stream take a ``place``: a
+second run with the same one replaces, or continues, what the first has left
+there. Without it they write under a fresh folder in the shared root of
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -19,12 +21,15 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas, streaming
 from tickerlake.plans import dividends as div
-from tickerlake.plans import bars, etl, performance, prices, quality, registry, returns, sectors
+from tickerlake.plans import bars, etl, performance, prices, quality, questions, registry, returns, sectors
 from tickerlake.session import fresh_path, materialize
-from tickerlake.sinks.tables import replace_table, schema_violations as violations_of, write_report
+from tickerlake.sinks.publishing import Publication, compare_releases, describe_published, open_published, publish
+from tickerlake.sinks.tables import schema_violations as violations_of, write_report
 from tickerlake.sources import landed, staging
 
 QUESTION_YEAR = 2022
+#: Bars fetched from here on count as news in ``republish_changes``.
+REPUBLISH_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 TOP_K = 1
 
 
@@ -278,24 +283,59 @@ def schema_violations(spark: SparkSession, root: str) -> DataFrame:
     return violations_of(build_prices(spark, root), schemas.DECLARED_LOAD_PRICES)
 
 
-def replace_prices_table(spark: SparkSession, root: str) -> DataFrame:
-    """Write the price table, replace it with a second write, and read back the one copy."""
-    table = build_prices(spark, root)
-    path = fresh_path(spark, "tables/prices")
-    replace_table(table, path)
-    return replace_table(table, path)
+def replace_prices_table(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Publish the price table, replace it with a second release of its rows, and read back the one copy."""
+    place = place or fresh_path(spark, "published")
+    publish(spark, place, {"prices": Publication(build_prices(spark, root), schemas.PRICES)})
+    publish(spark, place, {"prices": Publication(open_published(spark, place, "prices"), schemas.PRICES)})
+    return open_published(spark, place, "prices")
 
 
-def publish_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Validate registry and prices, then replace both tables; row counts read back."""
+def publish_tables(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Publish registry and prices, checked while they are written; row counts read back."""
     s = Sources(spark, root)
-    table = prices.build_landed_prices(s.table("price_history"), s.listings, s.rates)
-    return etl.publish_tables(s.registry, table, fresh_path(spark, "tables"))
+    return etl.publish_tables(s.registry, build_prices(spark, root), place or fresh_path(spark, "published"))
 
 
-def full_etl(spark: SparkSession, root: str) -> DataFrame:
+def republish_changes(
+    spark: SparkSession, root: str, place: str | None = None, cutoff: dt.datetime = REPUBLISH_CUTOFF
+) -> DataFrame:
+    """Publish the prices as of ``cutoff``, then as of now; every row that was added, removed or changed."""
+    place, s = place or fresh_path(spark, "published"), Sources(spark, root)
+    landed_bars = s.table("price_history")
+    for seen in (landed_bars.where(F.col("fetched_at") < F.lit(cutoff)), landed_bars):
+        table = prices.build_landed_prices(seen, s.listings, s.rates)
+        publish(spark, place, {"prices": Publication(table, schemas.PRICES)})
+    shown = {"close": "close", "month_accumulated_variation": "month_variation", "year_accumulated_variation": "year_variation"}
+    sides = [F.col(side)[c].alias(f"{side}_{short}") for c, short in shown.items() for side in ("old", "new")]
+    return compare_releases(spark, place, "prices", ["ticker", "date"]).select("ticker", "date", "change", *sides)
+
+
+def describe_published_tables(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Publish registry and prices; each column's type and description, and how well it is filled."""
+    place, s = place or fresh_path(spark, "published"), Sources(spark, root)
+    publish(spark, place, etl.market_tables(s.registry, build_prices(spark, root)))
+    return describe_published(spark, place, ["registry", "prices"])
+
+
+def answer_stated_questions(
+    spark: SparkSession, root: str, place: str | None = None, year: int = QUESTION_YEAR
+) -> DataFrame:
+    """Publish registry, prices and dividends once and answer the stated questions from them."""
+    place, s = place or fresh_path(spark, "published"), Sources(spark, root)
+    publish(spark, place, etl.market_tables(s.registry, build_prices(spark, root), s.dividends))
+    return ask_published(spark, place, year)
+
+
+def ask_published(spark: SparkSession, place: str, year: int = QUESTION_YEAR) -> DataFrame:
+    """The stated questions for any year, from tables that are already published at ``place``."""
+    tables = (open_published(spark, place, name) for name in ("registry", "prices", "dividends"))
+    return questions.stated_answers(*tables, year)
+
+
+def full_etl(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """The whole job: stage, build from the staged data, report, validate and publish."""
-    return etl.full_etl(spark, Sources(spark, root).landed(), fresh_path(spark, "etl"))
+    return etl.full_etl(spark, Sources(spark, root).landed(), place or fresh_path(spark, "etl"))
 
 
 # Data quality.

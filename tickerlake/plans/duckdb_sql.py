@@ -433,3 +433,75 @@ leaders AS (
   SELECT 'dividends', sector, CAST(total_amount AS DOUBLE),
          row_number() OVER (ORDER BY total_amount DESC, sector ASC NULLS LAST) FROM paid)
 SELECT measure, sector, value, CAST(2022 AS BIGINT) AS year FROM leaders WHERE rn = 1"""
+
+_EARLIER_HISTORY = _HISTORY.replace(
+    "FROM price_history", "FROM (SELECT * FROM price_history WHERE fetched_at < TIMESTAMPTZ '2024-01-01 00:00:00+00') p"
+)
+_NEAR = "({a} IS NOT DISTINCT FROM {b} OR coalesce(isfinite({a}) AND isfinite({b}) AND abs({a} - {b}) <= 1e-9 * (1 + greatest(abs({a}), abs({b}))), false))"
+REPUBLISH_CHANGES_SQL = (
+    f"WITH earlier AS ({_with(_LISTINGS, _EARLIER_HISTORY, _RATES, _STACKED, _KEPT, _PRICES)} SELECT * FROM prices),\n"
+    f"later AS ({_PRICE_SQL} SELECT * FROM prices)\n"
+    """SELECT ticker, strftime(date, '%Y-%m-%d') AS date,
+  CASE WHEN o.year IS NULL THEN 'added' WHEN n.year IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  o.close AS old_close, n.close AS new_close,
+  o.month_accumulated_variation AS old_month_variation, n.month_accumulated_variation AS new_month_variation,
+  o.year_accumulated_variation AS old_year_variation, n.year_accumulated_variation AS new_year_variation
+FROM earlier o FULL JOIN later n USING (ticker, date)
+WHERE o.year IS NULL OR n.year IS NULL OR NOT ("""
+    + " AND ".join(
+        _NEAR.format(a=f"o.{c}", b=f"n.{c}")
+        for c in (
+            "close",
+            "volume",
+            "daily_variation",
+            "prev_close",
+            "daily_factor",
+            "month_accumulated_variation",
+            "year_accumulated_variation",
+        )
+    )
+    + ")"
+)
+
+
+def _filled(table: str, position: int, column: str, kind: str) -> str:
+    distinct = "CAST(NULL AS BIGINT)" if kind == "double" else f"count(DISTINCT {column})"
+    return f"""SELECT '{table}' AS table_name, CAST({position} AS BIGINT) AS position, '{column}' AS column_name, '{kind}' AS column_type,
+  {column in ("ticker", "date")} AS required, count(*) AS row_count, count(*) - count({column}) AS null_count, {distinct} AS distinct_count FROM {table}"""
+
+
+_REGISTRY_TEXTS = ("country", "name", "full_name", "isin", "currency", "ticker", "city", "state", "industry", "sector")
+_PRICE_TYPES = {
+    "date": "string",
+    "ticker": "string",
+    "close": "double",
+    "volume": "double",
+    "daily_variation": "double",
+    "prev_close": "double",
+    "daily_factor": "double",
+    "year": "bigint",
+    "month": "bigint",
+    "day": "bigint",
+    "month_accumulated_variation": "double",
+    "year_accumulated_variation": "double",
+}
+#: ``describe_published_tables`` without its descriptions.
+PUBLISHED_COLUMNS_SQL = _SECTOR_SQL + "\nUNION ALL\n".join(
+    [_filled("registry", i + 1, c, "string") for i, c in enumerate(_REGISTRY_TEXTS)]
+    + [_filled("prices", i + 1, c, kind) for i, (c, kind) in enumerate(_PRICE_TYPES.items())]
+)
+
+ANSWER_STATED_QUESTIONS_SQL = _with(_LISTINGS, _FIRST_LISTINGS, _PROFILES, _HISTORY, _RATES, _STACKED, _KEPT, _PRICES,
+                                    _REGISTRY, _PERIOD_RETURNS, _TICKER_DIVIDENDS) + """, candidates AS (
+  SELECT ticker, period_return FROM period_returns WHERE year = 2022 AND ticker <> 'CDI'),
+benchmark AS (SELECT period_return FROM period_returns WHERE year = 2022 AND ticker = 'CDI'),
+sectors AS (SELECT sector, count(*) AS assets FROM members GROUP BY sector),
+answers AS (
+  (SELECT 'best_return' AS question, ticker AS answer, period_return AS value FROM candidates ORDER BY period_return DESC, ticker LIMIT 1)
+  UNION ALL (SELECT 'worst_return', ticker, period_return FROM candidates ORDER BY period_return, ticker LIMIT 1)
+  UNION ALL (SELECT 'outperformers', NULL, CAST(count(*) AS DOUBLE) FROM candidates c, benchmark b
+             WHERE c.period_return > b.period_return HAVING (SELECT count(*) FROM benchmark) > 0)
+  UNION ALL (SELECT 'top_dividend_payer', ticker, CAST(total_amount AS DOUBLE) FROM ticker_dividends ORDER BY total_amount DESC, ticker LIMIT 1)
+  UNION ALL (SELECT 'top_sector', sector, CAST(assets AS DOUBLE) FROM sectors ORDER BY assets DESC, sector ASC NULLS LAST LIMIT 1))
+SELECT question, answer, value FROM (VALUES ('best_return'), ('worst_return'), ('outperformers'), ('top_dividend_payer'),
+  ('top_sector')) q(question) LEFT JOIN answers USING (question)"""

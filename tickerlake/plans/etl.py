@@ -2,10 +2,10 @@
 
 ``extract_and_stage`` scans the four landed sources with declared schemas and
 stages each as a headed CSV dataset. ``full_etl`` builds the registry and the
-price table from the staged datasets, validates both against their declared
-schemas before writing either, and replaces both tables whole. Every write is
-a whole-folder overwrite, so a run stopped at any point can be restarted from
-the beginning and a completed rerun leaves the same datasets and tables.
+price table from the staged datasets and publishes both together: they are
+checked against their declared schemas while they are written, and replace the
+old tables only if both are sound. A run stopped at any point can be restarted
+from the beginning, and a completed rerun leaves the same datasets and tables.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from tickerlake import schemas
 from tickerlake.plans.prices import build_prices, duplicate_prices, union_prices
 from tickerlake.plans.quality import failed_profile_tickers
 from tickerlake.plans.registry import build_registry, duplicate_listings
-from tickerlake.sinks.tables import check_schema, replace_table, write_report
+from tickerlake.sinks.publishing import Publication, open_published, publish
+from tickerlake.sinks.tables import write_report
 from tickerlake.sources.landed import normalize_rates, scan_history, scan_listings, scan_profiles
 from tickerlake.sources.staging import read_staged, stage_dataset
 
@@ -93,25 +94,28 @@ def read_staged_datasets(spark: SparkSession, staging_root: str) -> dict[str, Da
     return {name: read_staged(spark, staging_root, name, schema, name in FREE_TEXT) for name, schema in STAGED_SCHEMAS.items()}
 
 
+def market_tables(registry: DataFrame, prices: DataFrame, dividends: DataFrame | None = None) -> dict[str, Publication]:
+    """What is published: the registry, the prices with a folder a year, and the dividends if given."""
+    tables = {
+        "registry": Publication(registry, schemas.REGISTRY),
+        "prices": Publication(prices.sortWithinPartitions("year", "ticker", "date"), schemas.PRICES, ["year"]),
+    }
+    return tables if dividends is None else tables | {"dividends": Publication(dividends, schemas.DIVIDENDS)}
+
+
 def publish_tables(registry: DataFrame, prices: DataFrame, target_root: str) -> DataFrame:
-    """Validate both tables, then replace ``registry`` and ``prices`` under ``target_root``.
+    """Replace the published ``registry`` and ``prices`` at ``target_root`` together (see ``sinks.publishing``).
 
-    Both are materialised once (``checkpoint``) so the checks and the writes
-    read the same rows without recomputing them. A failed check raises
-    before anything is written. Returns ``(table_name, row_count,
-    required_nulls)`` read back from the written tables.
+    Each is written once and checked on the way; if one is invalid, both old
+    tables stay. Returns ``(table_name, row_count, required_nulls)`` read back
+    from the written tables.
     """
-    built = {
-        "registry": (registry.checkpoint(), schemas.REGISTRY),
-        "prices": (prices.checkpoint(), schemas.PRICES),
-    }
-    for name, (df, declared) in built.items():
-        check_schema(df, declared, name)
+    spark, tables = registry.sparkSession, market_tables(registry, prices)
+    publish(spark, target_root, tables)
     summaries = []
-    for name, (df, declared) in built.items():
-        written = replace_table(df, f"{target_root.rstrip('/')}/{name}")
-        required = schemas.required_columns(declared)
-        nulls = sum((F.count_if(F.col(c).isNull()) for c in required), F.lit(0))
+    for name, table in tables.items():
+        nulls = sum((F.count_if(F.col(c).isNull()) for c in schemas.required_columns(table.declared)), F.lit(0))
+        written = open_published(spark, target_root, name)
         summaries.append(
             written.agg(F.count(F.lit(1)).alias("row_count"), nulls.cast("bigint").alias("required_nulls")).select(
                 F.lit(name).alias("table_name"), "row_count", "required_nulls"

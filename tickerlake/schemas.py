@@ -159,6 +159,14 @@ PRICES = T.StructType(
     ]
 )
 
+DIVIDENDS = T.StructType(
+    [
+        _field("ticker", T.StringType(), "Ticker of the asset that paid", False),
+        _field("date", T.DateType(), "Payment date", False),
+        _field("amount", T.DecimalType(18, 6), "Amount paid per share, in BRL"),
+    ]
+)
+
 # Schema the load step of the original job declared for the prices table. It
 # differs from what the transform computes; ``schema_violations`` reports how.
 DECLARED_LOAD_PRICES = T.StructType(

@@ -1,6 +1,14 @@
-"""Schema validation and whole-table replacement of the published tables."""
+"""Schema validation, publishing and whole-table replacement."""
 
 from tickerlake.sinks.dictionary import DICTIONARY_SCHEMA, create_documented_table, data_dictionary
+from tickerlake.sinks.publishing import (
+    Publication,
+    compare_releases,
+    compare_rows,
+    describe_published,
+    open_published,
+    publish,
+)
 from tickerlake.sinks.tables import (
     SchemaViolation,
     check_schema,
@@ -11,10 +19,16 @@ from tickerlake.sinks.tables import (
 
 __all__ = [
     "DICTIONARY_SCHEMA",
+    "Publication",
     "SchemaViolation",
     "check_schema",
+    "compare_releases",
+    "compare_rows",
     "create_documented_table",
     "data_dictionary",
+    "describe_published",
+    "open_published",
+    "publish",
     "replace_table",
     "schema_violations",
     "write_report",
