@@ -84,6 +84,7 @@ def test_job_matches_its_sql(spark, name, folder):
 
 
 STREAM_CASES = {
+    "stream_latest_quotes": (jobs.stream_latest_quotes, ref.STREAM_LATEST_QUOTES_SQL),
     "stream_history_dedupe": (jobs.stream_history_dedupe, ref.STREAM_HISTORY_DEDUPE_SQL),
     "stream_duplicate_prices": (jobs.stream_duplicate_prices, ref.STREAM_DUPLICATE_PRICES_SQL),
     "stream_build_prices": (jobs.stream_build_prices, ref.STREAM_BUILD_PRICES_SQL),

@@ -571,25 +571,29 @@ def approx_sector_median_returns(spark: SparkSession, root: str, year: int = QUE
 # Streams over the landed bars.
 
 
-def _streamed(spark: SparkSession, root: str, keep: bool, count: bool) -> streaming.StreamTables:
+def _streamed(spark: SparkSession, root: str, place: str | None, **parts: bool) -> streaming.StreamTables:
     s = Sources(spark, root)
-    tables = streaming.StreamTables(fresh_path(spark, "streams"))
-    streaming.run_bar_streams(
-        spark, f"{root.rstrip('/')}/price_history.parquet", s.listings, s.rates, tables, keep=keep, count=count
-    )
+    tables = streaming.StreamTables(place or fresh_path(spark, "streams"))
+    wanted = {"keep": False, "count": False, "prices": False, "quotes": False} | parts
+    streaming.run_bar_streams(spark, f"{root.rstrip('/')}/price_history.parquet", s.listings, s.rates, tables, **wanted)
     return tables
 
 
-def stream_history_dedupe(spark: SparkSession, root: str) -> DataFrame:
+def stream_history_dedupe(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Stream the bars into a table of the first-arrived bar per key; read back when done."""
-    return streaming.read_kept_bars(spark, _streamed(spark, root, keep=True, count=False))
+    return streaming.read_kept_bars(spark, _streamed(spark, root, place, keep=True))
 
 
-def stream_duplicate_prices(spark: SparkSession, root: str) -> DataFrame:
+def stream_duplicate_prices(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Stream the bars into a report of keys delivered more than once; read back when done."""
-    return streaming.read_duplicate_keys(spark, _streamed(spark, root, keep=False, count=True))
+    return streaming.read_duplicate_keys(spark, _streamed(spark, root, place, count=True))
 
 
-def stream_build_prices(spark: SparkSession, root: str) -> DataFrame:
+def stream_build_prices(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Stream the bars into the price table, late bars included; read back when done."""
-    return streaming.read_stream_prices(spark, _streamed(spark, root, keep=True, count=False))
+    return streaming.read_stream_prices(spark, _streamed(spark, root, place, keep=True, prices=True))
+
+
+def stream_latest_quotes(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Stream the bars into a table of each asset's latest known close; read back when done."""
+    return streaming.read_latest_quotes(spark, _streamed(spark, root, place, keep=True, quotes=True))

@@ -505,3 +505,7 @@ answers AS (
   UNION ALL (SELECT 'top_sector', sector, CAST(assets AS DOUBLE) FROM sectors ORDER BY assets DESC, sector ASC NULLS LAST LIMIT 1))
 SELECT question, answer, value FROM (VALUES ('best_return'), ('worst_return'), ('outperformers'), ('top_dividend_payer'),
   ('top_sector')) q(question) LEFT JOIN answers USING (question)"""
+
+STREAM_LATEST_QUOTES_SQL = _PRICE_SQL + """SELECT ticker, strftime(date, '%Y-%m-%d') AS date, close, year_accumulated_variation
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM prices WHERE ticker <> 'CDI' AND close IS NOT NULL)
+WHERE rn = 1"""

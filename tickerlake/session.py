@@ -38,6 +38,13 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tickerlake/{label}-{uuid.uuid4().hex}"
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path`` that Spark has finished writing."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().getParent().getName() for status in found or []]
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the same run has made."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

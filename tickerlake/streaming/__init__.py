@@ -5,6 +5,7 @@ from tickerlake.streaming.bars import (
     bar_stream,
     read_duplicate_keys,
     read_kept_bars,
+    read_latest_quotes,
     read_stream_prices,
     run_bar_streams,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "bar_stream",
     "read_duplicate_keys",
     "read_kept_bars",
+    "read_latest_quotes",
     "read_stream_prices",
     "run_bar_streams",
 ]
