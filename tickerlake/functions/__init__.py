@@ -2,26 +2,22 @@
 
 from tickerlake.functions.columns import (
     calendar_part,
-    compounded_percent,
     growth,
     growth_to_percent,
     iso_date,
     nan_to_null,
     parse_day_first_date,
-    percent_to_fraction,
     price_ratio,
     with_suffix,
 )
 
 __all__ = [
     "calendar_part",
-    "compounded_percent",
     "growth",
     "growth_to_percent",
     "iso_date",
     "nan_to_null",
     "parse_day_first_date",
-    "percent_to_fraction",
     "price_ratio",
     "with_suffix",
 ]

@@ -10,7 +10,7 @@ not depend on whether the session runs in ANSI mode:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 POSITIVE_INFINITY = float("inf")
@@ -41,11 +41,6 @@ def parse_day_first_date(c: Column | str, label: str = "date") -> Column:
     ).otherwise(parsed)
 
 
-def percent_to_fraction(c: Column | str) -> Column:
-    """Percent given as decimal text (``"0.050788"``) to a fraction (0.00050788)."""
-    return _col(c).cast("double") / F.lit(100.0)
-
-
 def with_suffix(c: Column | str, suffix: str) -> Column:
     """Append the market suffix unconditionally (``ABCD3`` -> ``ABCD3.SA``)."""
     return F.concat(_col(c), F.lit(suffix))
@@ -79,15 +74,6 @@ def price_ratio(close: Column | str, prev_close: Column | str) -> Column:
     )
 
 
-def running(*keys: str, order: str = "date") -> WindowSpec:
-    """Frame from the first row of the partition up to the current row."""
-    return (
-        Window.partitionBy(*keys)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-
-
 def growth(variation: Column | str, frame: WindowSpec) -> Column:
     """Running product of ``1 + variation`` over the non-null variations of ``frame``.
 
@@ -105,8 +91,3 @@ def growth_to_percent(variation: Column | str, growth_value: Column | str) -> Co
     """
     v, g = _col(variation), _col(growth_value)
     return F.when(v.isNotNull() & ~F.isnan(g), (g - F.lit(1.0)) * F.lit(100.0))
-
-
-def compounded_percent(variation: Column | str, frame: WindowSpec) -> Column:
-    """Running compounded return in percent over ``frame`` (see ``growth``)."""
-    return growth_to_percent(variation, growth(variation, frame))

@@ -130,7 +130,9 @@ def kept_landed_prices(
     listed = listed_tickers(listings).distinct()
     kept_bars = firsts.join(listed, "ticker", "inner")
     benchmark_days = kept_bars.where(F.col("ticker") == F.lit(benchmark)).select("date", "ticker")
-    rate_rows = rates.join(benchmark_days, ["date", "ticker"], "left_anti")
+    # A day's rate may have landed twice, its date spelt in two ways; it must not compound twice.
+    daily = rates.groupBy("date").agg(F.min("ticker").alias("ticker"), F.min("daily_variation").alias("daily_variation"))
+    rate_rows = daily.join(benchmark_days, ["date", "ticker"], "left_anti")
     return kept_bars.select(
         "date", "ticker", "close", "volume", F.lit(None).cast("double").alias("daily_variation"), "seq"
     ).unionByName(

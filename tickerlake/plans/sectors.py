@@ -52,22 +52,6 @@ def rank_sectors_by_outperformers(
     return ranked.select("rank", "sector", "assets", "outperformers")
 
 
-SECTOR_MEASURES = ("assets", "outperformers", "mean_return")
-
-
-def rank_sectors(
-    members: DataFrame, returns: DataFrame, excess: DataFrame, year: int, by: str = "assets"
-) -> DataFrame:
-    """Rank sectors by ``by``: member count (default), members beating the benchmark, or mean return."""
-    if by == "assets":
-        return rank_sectors_by_asset_count(members)
-    if by == "outperformers":
-        return rank_sectors_by_outperformers(members, excess, returns, year)
-    if by == "mean_return":
-        return rank_sectors_by_mean_return(members, returns, year)
-    raise ValueError(f"unknown sector measure {by!r}; expected one of {SECTOR_MEASURES}")
-
-
 def sector_return_extremes(members: DataFrame, returns: DataFrame, year: int) -> DataFrame:
     """Per sector, its best and worst member by period return in ``year``; ties to the lower ticker.
 
