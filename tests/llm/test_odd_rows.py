@@ -67,3 +67,33 @@ def test_without_labels_every_text_scores_a_half(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     scored = toxicity.score_toxicity(docs, labels, F.col("doc_id") % 5 == 0).collect()
     assert [(r.doc_id, r.score) for r in sorted(scored)] == [(1, 0.5), (2, 0.5)]
+
+
+def test_documents_without_an_id_find_their_class(spark):
+    rng = random.Random(12)
+    text, other = sentence(rng, 80), sentence(rng, 80)
+    near = [*text[:40], "changed", *text[41:]]
+    rows = [(3, text), (None, near), (None, other), (None, [*other, "more"]), (8, ["few", "words"])]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    found = [(r.doc_id, r.component_id) for r in near_duplicates.similar_classes(docs).collect()]
+    assert sorted(found, key=str) == sorted([(3, 3), (None, 3), (None, None), (None, None), (8, 8)], key=str)
+
+
+def test_groups_of_near_copies_that_quote_one_passage_equal_brute_force(spark):
+    rng = random.Random(13)
+    passage, rows = sentence(rng, 30), []
+    for group in range(12):
+        text = [*sentence(rng, 30 + 12 * group), *passage, *sentence(rng, 40)]
+        for _ in range(25):
+            copy = [w if rng.random() > 0.001 * group * rng.random() * 4 else "x" * rng.randint(1, 9) for w in text]
+            rows.append(copy[: rng.randint(len(copy) - 9, len(copy))])
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in rows]
+    own = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if own[i] != own[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                old, new = max(own[i], own[j]), min(own[i], own[j])
+                own = [new if v == old else v for v in own]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.similar_classes(docs).collect()}
+    assert [found[i] for i in range(len(rows))] == own and 12 <= len(set(own)) < len(rows)

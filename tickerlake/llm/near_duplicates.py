@@ -6,7 +6,9 @@ Pairs that meet there must then pass three exact bounds on their overlap:
 
 * length: sets of too different a size cannot be similar;
 * position: what still follows the last shared prefix n-gram limits the overlap;
-* suffix: the n-grams are counted by range of hash, and ranges limit the overlap.
+* suffix: the n-grams are counted by range of hash, and ranges limit the overlap;
+  each n-gram also flips one of many bits, so two sets differ by at least as many
+  n-grams as bits.
 
 What is left is verified once per pair on the full sets.
 
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
@@ -36,10 +38,11 @@ from tickerlake.llm.storage import scratch, stored
 COUNT_CELLS = 1 << 18
 #: Ranges of hash for the suffix bound.
 RANGES = 64
-#: Neighbouring ranges are added up to so many for the bound inside the join.
-COARSE_RANGES = 16
-#: Prefixes are longer than needed by the size of the set divided by this, and similar texts meet that much more often.
-EXTRA = 20
+#: Numbers of 64 bits whose bits the n-grams of a set flip, for the bound inside the join.
+BIT_WORDS = 16
+#: Prefixes are longer than needed by the size of the set divided by this. Similar texts meet that much more often,
+#: so each text can do without as many n-grams: those that turn out to be the most common.
+EXTRA = 10
 #: The first rounds look at so many prefix n-grams of a text, or up to twice as many.
 FEW_GRAMS = 8
 #: The last pass starts when the rounds before it would form at most so many pairs for each shared prefix n-gram of a text.
@@ -94,22 +97,28 @@ def _describe(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(COUNT_CELLS, np.int64)
-        names = ["doc_id", "set_id", "n", "ranges", "slice", "cells"]
+        names = ["doc_id", "owner", "set_id", "n", "ranges", "bits", "slice", "cells"]
         for batch in batches:
-            ids, sizes, ranges = [], [], []
+            ids, sizes, ranges, bits = [], [], [], []
             for grams in ngram_sets(_texts(batch), width):
                 np.add.at(cells, (grams & np.uint64(COUNT_CELLS - 1)).astype(np.int64), 1)
                 ids.append(set_id(grams) if len(grams) else None)
                 sizes.append(len(grams))
                 ranges.append(np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype(np.int32))
+                flips = np.bincount(((grams >> np.uint64(40)) % np.uint64(64 * BIT_WORDS)).astype(np.int64), minlength=64 * BIT_WORDS)
+                bits.append(np.packbits((flips & 1).astype(bool)).view(np.int64))
             n = len(ids)
-            flat = np.concatenate(ranges) if ranges else np.zeros(0, np.int32)
+            lists = lambda parts, size, kind: pa.ListArray.from_arrays(
+                pa.array(np.arange(n + 1, dtype=np.int32) * size), pa.array(np.concatenate([*parts, np.zeros(0, kind)]).astype(kind))
+            )
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0),
+                    batch.column("doc_id"),
+                    batch.column("owner"),
                     pa.array(ids, pa.int64()),
                     pa.array(sizes, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * RANGES), pa.array(flat)),
+                    lists(ranges, RANGES, np.int32),
+                    lists(bits, BIT_WORDS, np.int64),
                     pa.nulls(n, pa.int32()),
                     pa.nulls(n, pa.list_(pa.int64())),
                 ],
@@ -120,10 +129,9 @@ def _describe(width: int):
         n = len(used)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.nulls(n, pa.int64()),
-                pa.nulls(n, pa.int64()),
-                pa.nulls(n, pa.int64()),
+                *[pa.nulls(n, pa.int64())] * 4,
                 pa.nulls(n, pa.list_(pa.int32())),
+                pa.nulls(n, pa.list_(pa.int64())),
                 pa.array(used, pa.int32()),
                 pa.array([parts[i] for i in used], pa.list_(pa.int64())),
             ],
@@ -190,48 +198,41 @@ class _Sets:
         self.ranges = stored(
             described.join(meeting, "set_id", "left_semi")
             .groupBy("set_id")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("ranges").alias("ranges")),
+            .agg(F.min("owner").alias("owner"), F.first("ranges").alias("ranges"), F.first("bits").alias("bits")),
             "ngram-ranges",
         )
 
     def grams(self, pairs: DataFrame, folder: str) -> DataFrame:
         """The full sets of the texts in ``pairs``, hashed again from the texts."""
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        owners = stored(self.ranges.join(wanted, "set_id", "left_semi").select("doc_id"), "candidate-texts", folder)
+        owners = stored(self.ranges.join(wanted, "set_id", "left_semi").select("owner"), "candidate-texts", folder)
         if owners.count() <= MOST_BROADCAST:
             owners = F.broadcast(owners)  # else the texts are exchanged
-        found = self.texts.join(owners, "doc_id", "left_semi").mapInArrow(_full_sets(self.width), "set_id long, grams array<long>")
+        found = self.texts.join(owners, "owner", "left_semi").mapInArrow(_full_sets(self.width), "set_id long, grams array<long>")
         return stored(found, "ngram-sets", folder)
 
     def split_runs(self, rows: DataFrame) -> DataFrame:
         """The rows of those n-grams that still join texts of different classes.
 
-        Rows of n-grams that many texts share also get their set's counts by
-        range, so that the join itself can apply the suffix bound.
+        Rows of n-grams that many texts share also get their set's bits, so that
+        the join itself can apply the suffix bound.
         """
         split = rows.groupBy(F.col("gram").alias("g")).agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("run")
         )
         kept = rows.join(split.where("low != high").select("g", "run"), F.col("gram") == F.col("g")).drop("g")
-        quarter = RANGES // COARSE_RANGES
-        coarse = [
-            sum((F.get("ranges", F.lit(i * quarter + k)) for k in range(1, quarter)), F.get("ranges", F.lit(i * quarter))).alias(f"r{i}")
-            for i in range(COARSE_RANGES)
-        ]
-        counts = self.ranges.select("set_id", F.struct(*coarse).alias("coarse"))
-        return kept.join(counts, (F.col("id") == F.col("set_id")) & (F.col("run") >= LONG_RUN), "left").drop("set_id", "run")
+        bits = self.ranges.select("set_id", F.struct(*[F.get("bits", F.lit(i)).alias(f"b{i}") for i in range(BIT_WORDS)]).alias("flips"))
+        return kept.join(bits, (F.col("id") == F.col("set_id")) & (F.col("run") >= LONG_RUN), "left").drop("set_id", "run")
 
     def pairs(self, rows: DataFrame, other: DataFrame, whole: bool, folder: str) -> DataFrame:
         """The similar pairs (``a``, ``b``) of different classes that meet at an n-gram in ``rows`` and ``other``.
 
-        Only where both hold all shared n-grams of a pair (``whole``) does their number bound the overlap.
+        Only where both hold all shared n-grams of a pair but those left out (``whole``) does their number bound the overlap.
         """
-        other = other.select(*[F.col(c).alias(f"{c}_b") for c in ("gram", "id", "n", "at", "component", "coarse")])
+        other = other.select(*[F.col(c).alias(f"{c}_b") for c in ("gram", "id", "n", "at", "component", "flips")])
         rest = F.least(F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b"))
         need = _overlap(F.col("n"), F.col("n_b"), self.percent)
-        within_coarse = sum(
-            (F.least(f"coarse.r{i}", f"coarse_b.r{i}") for i in range(1, COARSE_RANGES)), F.least("coarse.r0", "coarse_b.r0")
-        )
+        apart = sum(F.bit_count(F.col(f"flips.b{i}").bitwiseXOR(F.col(f"flips_b.b{i}"))) for i in range(BIT_WORDS))
         met = (
             rows.join(
                 other,
@@ -239,14 +240,15 @@ class _Sets:
                 & (F.col("component") != F.col("component_b"))
                 & (100 * F.least("n", "n_b") >= self.percent * F.greatest("n", "n_b"))
                 & (F.least("at", "at_b") + rest >= need)
-                & (F.col("coarse").isNull() | (within_coarse >= need)),
+                & (F.col("flips").isNull() | (apart <= F.col("n") + F.col("n_b") - 2 * need)),
             )
             .select(
-                F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"), need.alias("need"), rest.alias("rest"), "gram"
+                F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"), need.alias("need"), rest.alias("rest"), "gram",
+                F.floor(F.least("n", "n_b") / EXTRA).alias("left_out"),
             )
-            .groupBy("a", "b", "need")
+            .groupBy("a", "b", "need", "left_out")
             .agg(F.count_distinct("gram").alias("common"), F.min("rest").alias("rest"))
-            .where("common + rest >= need" if whole else "true")
+            .where(F.col("common") + F.col("left_out") + F.col("rest") >= F.col("need") if whole else F.lit(True))
         )
         for side in "ab":
             met = met.join(self.ranges.select(F.col("set_id").alias(side), F.col("ranges").alias(f"ranges_{side}")), side)
@@ -305,6 +307,27 @@ def _pairs_between_classes(rows: DataFrame) -> tuple[int, int]:
     return total[0] or 0, total[1] or 0
 
 
+def _least_common(shared: DataFrame) -> DataFrame:
+    """The prefix n-grams that texts have in common, without each text's most common ones.
+
+    Two similar texts share more than ``n // EXTRA`` n-grams of their prefixes,
+    ``n`` being the size of either set. If both leave out as many, and agree on
+    which are the most common, one shared n-gram still remains. A passage that
+    many texts quote thus no longer brings them together, and texts that share
+    only a phrase are left without n-grams.
+
+    ``typical`` is the share of a text's n-grams that occur elsewhere: the
+    least edited text of a group of copies has most, and most others link to it.
+    """
+    runs = shared.groupBy(F.col("gram").alias("g")).agg(F.count("*").alias("run"))
+    own = Window.partitionBy("id")
+    counted = shared.join(runs, F.col("gram") == F.col("g")).withColumns(
+        {"met": F.count("*").over(own), "place": F.row_number().over(own.orderBy("run", "gram"))}
+    )
+    least = counted.where(F.col("place") <= F.col("met") - F.floor(F.col("n") / EXTRA))
+    return least.withColumn("typical", F.col("met") / F.col("n")).drop("g", "run", "met", "place")
+
+
 def similar_classes(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Classes of documents connected by a Jaccard similarity of at least ``percent`` on ``width``-word n-grams.
 
@@ -312,32 +335,27 @@ def similar_classes(documents: DataFrame, percent: int = 80, width: int = 5) ->
     ``component_id``, the smallest ``doc_id`` of its class. Words are runs
     without ASCII white space, A-Z lower-cased. A document of fewer words than
     ``width`` has one n-gram; one without words (or a NULL text) has none and is
-    alone. Copies have equal sets and are compared as one.
+    alone. Copies have equal sets and are compared as one. A document without an id
+    has its class's smallest ``doc_id`` too, or NULL if no other has one.
     """
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    # A text without an id is found again by its hash.
+    owner = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("owner")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), owner, F.col("text").cast("binary").alias("text"))
     described = stored(
         texts.mapInArrow(
-            _describe(width), "doc_id long, set_id long, n long, ranges array<int>, slice int, cells array<long>"
+            _describe(width), "doc_id long, owner long, set_id long, n long, ranges array<int>, bits array<long>, slice int, cells array<long>"
         ),
         "ngram-summaries",
     )
     common = _common_cells(described)
     summaries = described.where("slice IS NULL")
     prefixes = texts.mapInArrow(_prefixes(width, percent, common), "gram long, id long, n int, at int")
-    shared = stored(
-        prefixes.repartition("gram").sortWithinPartitions("gram", "id").mapInArrow(_shared, prefixes.schema), "shared-ngrams"
-    )
-    # A text whose n-grams nearly all occur elsewhere is the least edited of its copies, so most others link to it.
-    own = shared.groupBy(F.col("id").alias("_id"), F.col("n").alias("_n")).agg(F.count("*").alias("met"))
-    # Similar texts meet at more than one n-gram of the longer prefix; this drops texts that share a phrase by chance.
-    own = own.where(F.col("met") >= 1 + F.floor(percent * F.col("_n") / (100 * EXTRA)))
-    shared = stored(
-        shared.join(own, F.col("id") == F.col("_id")).withColumn("typical", F.col("met") / F.col("n")).drop("_id", "_n", "met"),
-        "meeting-texts",
-    )
+    spark = documents.sparkSession
+    with scratch(spark) as folder:
+        shared = prefixes.repartition("gram").sortWithinPartitions("gram", "id").mapInArrow(_shared, prefixes.schema)
+        shared = stored(_least_common(stored(shared, "shared-ngrams", folder)), "meeting-texts")
     sets = _Sets(summaries.where("n > 0"), texts, shared, width, percent)
 
-    spark = documents.sparkSession
     # A longer text keeps a smaller share of its n-grams; what it keeps, similar texts keep too.
     share = F.pow(F.lit(2), F.greatest(F.lit(0), F.floor(F.log2(F.col("n") / (4 * FEW_GRAMS))))).cast("long")
     few = stored(shared.where(F.pmod(F.xxhash64("gram"), share) == 0), "few-ngrams")
@@ -356,7 +374,7 @@ def similar_classes(documents: DataFrame, percent: int = 80, width: int = 5) ->
                     continue
                 # At first one text for each n-gram, then one of each class.
                 groups = [F.col("gram").alias("_gram"), *([F.col("component").alias("_class")] if turn else [])]
-                best = F.max_by(F.struct("gram", "id", "n", "at", "component", "coarse"), F.struct("typical", "id"))
+                best = F.max_by(F.struct("gram", "id", "n", "at", "component", "flips"), F.struct("typical", "id"))
                 other = rows.groupBy(*groups).agg(best.alias("best")).select("best.*")
             found = stored(sets.pairs(rows, other, last, folder), "similar-pairs")
         n_found = found.count()

@@ -139,4 +139,5 @@ def keep_good_documents(documents: DataFrame) -> DataFrame:
     keyed = documents.select(F.struct("*").alias("row"), F.xxhash64("source", "text").alias("key"))
     judged = judge_documents(documents.select(F.xxhash64("source", "text").alias("doc_id"), "source", "text"))
     rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct()
-    return keyed.join(rejected, "key", "left_anti").select("row.*")
+    # Stored, its size is known, and a small one spares the texts an exchange.
+    return keyed.join(stored(rejected, "rejected-texts"), "key", "left_anti").select("row.*")
