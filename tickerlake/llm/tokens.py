@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+#: Bytes of text that a task encodes at once.
+PIECE = 1 << 23
+
 
 class Lexicon:
     """Words (bytes) to token ids, as arrays over states and arcs.
@@ -131,7 +134,7 @@ class Encoder:
     def encode(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
         """The token ids of each text (UTF-8)."""
         numbering = _Numbering()
-        coded = [np.fromiter(map(numbering.__getitem__, t.split()), np.int64) for t in texts]
+        coded = [np.fromiter(map(numbering.__getitem__, t.split()), np.int32) for t in texts]
         words = list(numbering)
         number = self.lexicon.find(words)
         unseen = np.flatnonzero(number < 0)
@@ -206,7 +209,7 @@ def _encode(lexicon_file: str, tokenizer_file: str):
             at = 0
             while at < len(texts):
                 upto, size = at, 0
-                while upto < len(texts) and (upto == at or size + len(texts[upto]) <= 1 << 24):
+                while upto < len(texts) and (upto == at or size + len(texts[upto]) <= PIECE):
                     size += len(texts[upto])
                     upto += 1
                 rows = []
