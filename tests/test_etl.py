@@ -46,12 +46,12 @@ def test_rerun_gives_the_same_tables_without_doubling(spark):
     assert _rows(published) == _rows(expected_registry)
 
 
-def test_a_large_staged_file_without_free_text_is_read_by_several_tasks(spark, tmp_path):
-    rows = spark.range(0, 50_000, 1, 1).select("id", F.concat(F.lit("T"), "id").alias("ticker"))
+def test_a_large_staged_file_is_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 1).select("id", F.concat(F.lit("two\nlines "), "id").alias("name"))
     staging.stage_dataset(rows, str(tmp_path), "quotes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
     try:
-        read = staging.read_staged(spark, str(tmp_path), "quotes", rows.schema, free_text=False)
+        read = staging.read_staged(spark, str(tmp_path), "quotes", rows.schema)
         tasks = read.groupBy(F.spark_partition_id()).count().collect()
         assert len(tasks) > 1 and sum(t["count"] for t in tasks) == 50_000
         assert read.exceptAll(rows).isEmpty()

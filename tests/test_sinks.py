@@ -20,6 +20,7 @@ AWKWARD = [
     (3, "brazil", "", "line\nbreak", "NA", "BRL", "CCC3.SA"),
     (4, "brazil", "back\\slash", "x" * 5000, "null", "BRL", "DDD3.SA"),
     (4, "brazil", "back\\slash", "x" * 5000, "null", "BRL", "DDD3.SA"),
+    (5, "brazil", "\0", "\\n \\\\s \\\n\r\n\r\0\\", "\\0", "BRL", "\n"),
 ]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas, streaming
 from tickerlake.plans import dividends as div
-from tickerlake.plans import bars, etl, performance, prices, quality, questions, registry, returns, sectors
+from tickerlake.plans import bars, etl, investing, performance, prices, profiles, quality, questions, registry, returns, sectors
 from tickerlake.session import fresh_path, materialize
 from tickerlake.sinks.publishing import Publication, compare_releases, describe_published, open_published, publish
 from tickerlake.sinks.tables import schema_violations as violations_of, write_report
@@ -207,6 +207,12 @@ def malformed_profiles(spark: SparkSession, root: str) -> DataFrame:
     return write_report(bad, fresh_path(spark, "quarantine/profiles"))
 
 
+def profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each listed company's profile and the time span in which it held."""
+    s = Sources(spark, root)
+    return profiles.profile_history(landed.scan_profiles(s.table("company_profiles"), s.listings, "fetched_at", "payload"))
+
+
 # Price table.
 
 
@@ -238,6 +244,12 @@ def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
     return bars.weekly_bars(s.table("price_history"), s.listings)
 
 
+def quarantine_bars(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Part sound bars from contradictory or incomplete ones; every rule that a quarantined bar breaks."""
+    s = Sources(spark, root)
+    return bars.quarantine_bars(spark, s.table("price_history"), s.listings, place or fresh_path(spark, "bars"))
+
+
 def prev_close(spark: SparkSession, root: str) -> DataFrame:
     """Each daily row with the close of the ticker's previous row."""
     return _price_view(Sources(spark, root).prices, "date", "ticker", "close", "prev_close")
@@ -487,6 +499,22 @@ def total_returns_by_year(spark: SparkSession, root: str) -> DataFrame:
     return performance.total_returns_by_year(returns.period_returns(table), table, s.dividends)
 
 
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    """The daily index of all assets, weighted by last month's traded value, next to the benchmark."""
+    return investing.market_index(Sources(spark, root).prices)
+
+
+def savings_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What 100 a month in each asset, dividends reinvested, or at the benchmark's rate has grown to."""
+    s = Sources(spark, root)
+    return investing.savings_plan(materialize(s.prices.select("date", "ticker", "close", "daily_variation")), s.dividends)
+
+
+def holding_period_odds(spark: SparkSession, root: str) -> DataFrame:
+    """How often each asset beat the benchmark over 1, 6, 12 and 24 months, whatever the day of purchase."""
+    return investing.holding_period_odds(materialize(Sources(spark, root).prices.select("date", "ticker", "close", "daily_variation")))
+
+
 # Dividends.
 
 

@@ -1,15 +1,17 @@
-"""Jobs on the landed daily bars themselves: weekly bars, and which days to fetch again."""
+"""Jobs on the landed daily bars themselves: weekly bars, contradictory bars, and which days to fetch again."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import nan_to_null
 from tickerlake.operators.dedupe import keep_first
+from tickerlake.schemas import PRICE_HISTORY
 from tickerlake.session import materialize
+from tickerlake.sinks.publishing import Publication, open_published, publish
 from tickerlake.sources.landed import START_DATE, listed_tickers, lower_case_columns
 
 
@@ -72,3 +74,38 @@ def refetch_ranges(bars: DataFrame, listings: DataFrame) -> DataFrame:
     return runs.where("last >= first").join(F.broadcast(ends), "last").select(
         "ticker", "first_date", "last_date", (F.col("last") - F.col("first") + 1).cast("bigint").alias("trading_days"), kind.alias("kind")
     )
+
+
+def broken_rules() -> Column:
+    """The names of the rules that a landed bar breaks, as an array.
+
+    A missing close breaks a rule; a comparison with any other missing value breaks none.
+    """
+    value = {c: nan_to_null(c) for c in ("Open", "High", "Low", "Close", "Volume")}
+    outside = lambda c: F.coalesce(value[c] > value["High"], F.lit(False)) | F.coalesce(value[c] < value["Low"], F.lit(False))
+    rules = {
+        "no_close": value["Close"].isNull(),
+        # The least of several values is the least of those that are known.
+        "not_positive": F.least(*[value[c] for c in ("Open", "High", "Low", "Close")]) <= 0,
+        "negative_volume": value["Volume"] < 0,
+        "high_below_low": value["High"] < value["Low"],
+        "open_outside": outside("Open"),
+        "close_outside": outside("Close"),
+    }
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+
+
+def quarantine_bars(
+    spark: SparkSession, price_history: DataFrame, listings: DataFrame, place: str, start: dt.date = START_DATE
+) -> DataFrame:
+    """Publish the listed tickers' bars at ``place``, sound ones as ``sound_bars`` and others as ``quarantined_bars``.
+
+    Every bar goes to one of the two tables, unchanged. Returns ``seq``,
+    ``ticker``, ``date`` and ``rule`` for each rule that a quarantined bar breaks.
+    """
+    bars = price_history.where(F.col("Date") >= F.lit(start)).join(listed_tickers(listings).withColumnRenamed("ticker", "Ticker"), "Ticker", "left_semi")
+    sound = F.size(broken_rules()) == 0
+    tables = {"sound_bars": bars.where(sound), "quarantined_bars": bars.where(~sound)}
+    publish(spark, place, {name: Publication(rows, PRICE_HISTORY) for name, rows in tables.items()})
+    quarantined = open_published(spark, place, "quarantined_bars")
+    return quarantined.select("seq", F.col("Ticker").alias("ticker"), F.col("Date").alias("date"), F.explode(broken_rules()).alias("rule"))

@@ -133,7 +133,9 @@ def with_parsed_profile(profiles: DataFrame) -> DataFrame:
     Usable is a JSON object whose ``symbol`` is a JSON string. Truncated text,
     text after the object, non-objects and missing, null or non-text symbols
     are not. The parser reads one value and ignores what follows, so the
-    payload is parsed as the first element of an array with a known end.
+    payload is parsed as the first element of an array with a known end. An
+    object that no VARIANT can hold, because a key repeats or it is too large,
+    is read field by field; of a repeated key the last value counts.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"end"]')))
     # Generated as a row of its own, so that later filters and fields share one parse.
@@ -141,21 +143,31 @@ def with_parsed_profile(profiles: DataFrame) -> DataFrame:
     kind = lambda path: F.schema_of_variant(F.try_variant_get(F.col("_wrapped"), path, "variant"))
     whole = (F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == "end") & (kind("$[1]") == "STRING") & kind("$[2]").isNull()
     usable = F.coalesce(whole & (kind("$[0].symbol") == "STRING"), F.lit(False))
-    return parsed.withColumn("profile", F.when(usable, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))).drop("_wrapped")
+    profile = F.when(usable, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")).when(F.col("_wrapped").isNull(), _field_by_field("payload"))
+    return parsed.withColumn("profile", profile).drop("_wrapped")
 
 
-def parse_profiles(profiles: DataFrame) -> DataFrame:
+def _field_by_field(payload: str) -> Column:
+    """The profile fields of a whole JSON object with a text symbol, as a VARIANT; else NULL."""
+    parts = F.from_json(F.concat(F.lit("["), payload, F.lit(',"end"]')), "array<string>")
+    whole = F.col(payload).rlike(r"^\s*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "end")
+    fields = F.from_json(payload, ", ".join(f"`{name}` variant" for name in dict.fromkeys((*PROFILE_FIELDS, "symbol"))))
+    return F.when(whole & (F.schema_of_variant(fields["symbol"]) == "STRING"), F.to_variant_object(fields))
+
+
+def parse_profiles(profiles: DataFrame, *keep: str) -> DataFrame:
     """Flatten usable payloads into the profile fields and ``ticker`` (the payload's symbol).
 
     JSON escapes are decoded; a key that is absent or JSON null gives NULL.
+    Columns of ``profiles`` named in ``keep`` come after them.
     """
     fields = [F.try_variant_get(F.col("profile"), f"$.{name}", "string").alias(name) for name in PROFILE_FIELDS]
     ticker = F.try_variant_get(F.col("profile"), "$.symbol", "string").alias("ticker")
-    return with_parsed_profile(profiles).where("profile IS NOT NULL").select(*fields, ticker)
+    return with_parsed_profile(profiles).where("profile IS NOT NULL").select(*fields, ticker, *keep)
 
 
-def scan_profiles(company_profiles: DataFrame, listings: DataFrame) -> DataFrame:
-    """Parsed profiles of the requested tickers that are listed.
+def scan_profiles(company_profiles: DataFrame, listings: DataFrame, *keep: str) -> DataFrame:
+    """Parsed profiles of the requested tickers that are listed, with the landed columns in ``keep``.
 
     Repeated fetches of a ticker are all kept. The listed side is only a key
     set; Spark broadcasts it when its size is under the broadcast threshold and
@@ -166,7 +178,7 @@ def scan_profiles(company_profiles: DataFrame, listings: DataFrame) -> DataFrame
         "requested_ticker",
         "left_semi",
     )
-    return parse_profiles(requested)
+    return parse_profiles(requested, *keep)
 
 
 def lower_case_columns(df: DataFrame) -> DataFrame:
