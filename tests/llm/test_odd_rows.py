@@ -97,3 +97,12 @@ def test_groups_of_near_copies_that_quote_one_passage_equal_brute_force(spark):
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in near_duplicates.similar_classes(docs).collect()}
     assert [found[i] for i in range(len(rows))] == own and 12 <= len(set(own)) < len(rows)
+
+
+def test_disguised_personal_data_is_learned_from_rewritten_spans(spark):
+    # Made up for the test: two confirmed spans, a price that looks like a host, and an address nobody has confirmed.
+    rows = [(1, "mail x.y@example.com or +44 20 7946 0958"), (2, "ten (at) 3.50 each"), (3, "jo [at] example.org")]
+    found = personal_data.find_candidates(spark.createDataFrame(rows, "doc_id long, text string"))
+    learned = personal_data.count_examples(found).where("disguised = 1").collect()
+    kind = personal_data.KINDS.index
+    assert sorted((r.kind, r.valid, r.yes, r.n) for r in learned) == [(kind("email"), 0, 0, 1), (kind("email"), 1, 1, 1), (kind("phone"), 1, 1, 1)]

@@ -7,10 +7,12 @@ format and context decide. The trees learn from the spans that the plain rules
 confirm anywhere in the corpus, and each kind's threshold is the lowest score at
 which nearly all candidates are confirmed ones.
 
-Some candidates have a form that the plain rules never match: e-mail addresses
-such as ``name [at] host.com`` and phone numbers without ``+``. That no rule
-confirms them says nothing against them, so they are not learned from, and they
-count whenever they are valid.
+Some candidates are disguised, in a form that the plain rules never match:
+e-mail addresses such as ``name [at] host.com`` and phone numbers without ``+``.
+For these the confirmed spans are rewritten into that form, where they stand, as
+examples of personal data; look-alikes such as prices, times and ranges of pages
+are the examples against. Thresholds are set on texts that the trees have not
+learned from.
 
 All work on texts is done by Spark's own functions. Training needs only the
 number of candidates for each combination of features, a table of bounded size.
@@ -45,7 +47,7 @@ CANDIDATES = {
     "phone": r"(?:\+[0-9]{1,3}[\x20.-]?)?\([0-9]{2,4}\)[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{4}(?![0-9])",
 }
 CUES = r"(?i)(?:mail|contact|host|server|address|card|visa|pay|tel|phone|call|fax|mobile)[^A-Za-z]*$"
-FEATURES = ("kind", "valid", "joined_left", "joined_right", "spaced", "cue", "length")
+FEATURES = ("kind", "disguised", "valid", "joined_left", "joined_right", "spaced", "cue", "length")
 SPAN = "struct<start:long,kind:int,end:long>"
 
 
@@ -63,9 +65,17 @@ def _valid(kind: str, value: Column) -> Column:
     return value.contains("@") | value.rlike(r"[.\])]\x20?[A-Za-z]{2,}$")
 
 
-def _judged(kind: str, value: Column) -> Column:
-    """Whether the plain rules can match a candidate of this form at all."""
-    return {"email": F.lit(False), "phone": value.startswith("+")}.get(kind, F.lit(True))
+def _disguised(kind: str, value: Column) -> Column:
+    """Whether a candidate has a form that the plain rules cannot match."""
+    return {"email": F.lit(True), "phone": ~value.startswith("+")}.get(kind, F.lit(False))
+
+
+def _in_disguise(kind: str, value: Column) -> Column:
+    """A confirmed e-mail address or phone number in the form that the plain rules do not match."""
+    if kind == "email":
+        return F.replace(value, F.lit("@"), F.lit(" [at] "))
+    national = F.regexp_replace(F.regexp_replace(value, "[^0-9]", ""), "^[0-9]*?([0-9]{2})([0-9]{4})([0-9]{4})$", "($1) $2-$3")
+    return F.when(value.contains("("), F.regexp_replace(value, r"^[^(]*", "")).otherwise(national)
 
 
 def _matches(text: str, found: str, pieces: str, kind: int) -> Column:
@@ -105,7 +115,12 @@ def _find(documents: DataFrame, patterns: dict[str, str], prefix: str) -> DataFr
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """Add ``sure`` (spans that the rules confirm) and ``maybe`` (candidates with their features) to the documents."""
+    """Add what the rules confirm and what may be personal data to the documents.
+
+    ``sure`` holds the confirmed spans, ``maybe`` the candidates with their
+    features, and ``examples`` those of confirmed spans rewritten in disguise.
+    ``apart`` marks the quarter of all texts that thresholds are set on.
+    """
     found = _find(_find(documents, RULES, "_sure"), CANDIDATES, "_maybe")
 
     def confirmed(kind: str) -> Column:
@@ -114,26 +129,34 @@ def find_candidates(documents: DataFrame) -> DataFrame:
             lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")),
         )
 
-    def described(kind: str) -> Column:
-        return F.transform(
-            f"_maybe_{kind}",
-            lambda s: F.struct(
+    def described(kind: str, spans: str | Column, rewrite=lambda value: value) -> Column:
+        def describe(s: Column) -> Column:
+            value = rewrite(s["value"])
+            return F.struct(
                 s["start"].alias("start"),
                 s["end"].alias("end"),
                 s["kind"].alias("kind"),
-                _valid(kind, s["value"]).cast("int").alias("valid"),
+                _disguised(kind, value).cast("int").alias("disguised"),
+                _valid(kind, value).cast("int").alias("valid"),
                 s["before"].rlike(r"[\p{L}\p{N}_=\"]$").cast("int").alias("joined_left"),
                 s["after"].rlike(r"^[\p{L}\p{N}_\"]").cast("int").alias("joined_right"),
-                s["value"].rlike(r"[\x20().-]").cast("int").alias("spaced"),
+                value.rlike(r"[\x20().-]").cast("int").alias("spaced"),
                 s["before"].rlike(CUES).cast("int").alias("cue"),
-                F.least(F.length(s["value"]), F.lit(24)).alias("length"),
-                _judged(kind, s["value"]).alias("judged"),
-            ),
-        )
+                F.least(F.length(value), F.lit(24)).alias("length"),
+            )
+
+        return F.transform(spans, describe)
+
+    def example(kind: str) -> Column:
+        rewrite = lambda value: _in_disguise(kind, value)
+        proposed = lambda s: _valid(kind, s["value"]) & rewrite(s["value"]).rlike(f"^(?:{CANDIDATES[kind]})$")
+        return F.filter(described(kind, F.filter(f"_sure_{kind}", proposed), rewrite), lambda s: s["valid"] == 1)
 
     sure = F.array_sort(F.concat(*[confirmed(k) for k in KINDS]))
-    maybe = F.concat(*[described(k) for k in KINDS])
-    return found.withColumn("sure", sure).withColumn("maybe", maybe).drop(*[f"_{x}_{k}" for x in ("sure", "maybe") for k in KINDS])
+    maybe = F.concat(*[described(k, f"_maybe_{k}") for k in KINDS])
+    examples = F.concat(example("email"), example("phone"))
+    apart = F.crc32(F.coalesce("text", F.lit("")).cast("binary")) % 4 == 0
+    return found.withColumns({"sure": sure, "maybe": maybe, "examples": examples, "apart": apart}).drop(*[f"_{x}_{k}" for x in ("sure", "maybe") for k in KINDS])
 
 
 @dataclass(frozen=True)
@@ -184,36 +207,56 @@ def _as_column(tree: Split | float, span: Column) -> Column:
     return F.when(span[FEATURES[tree.feature]] <= tree.at, _as_column(tree.low, span)).otherwise(_as_column(tree.high, span))
 
 
+def count_examples(candidates: DataFrame) -> DataFrame:
+    """How many candidates with the same features are personal data (``yes``) and how many there are (``n``).
+
+    Disguised candidates of a valid format are unknown, and left out.
+    """
+    known = F.transform("sure", lambda s: F.struct(s["start"], s["end"], s["kind"]))
+    settled = F.filter("maybe", lambda s: (s["disguised"] == 0) | (s["valid"] == 0))
+    labelled = F.concat(
+        F.transform(settled, lambda s: F.struct(s.alias("s"), F.array_contains(known, F.struct(s["start"], s["end"], s["kind"])).alias("hit"))),
+        F.transform("examples", lambda s: F.struct(s.alias("s"), F.lit(True).alias("hit"))),
+    )
+    rows = candidates.select("apart", F.explode(labelled).alias("c"))
+    return rows.groupBy("apart", *[F.col(f"c.s.{f}").alias(f) for f in FEATURES]).agg(F.count_if("c.hit").alias("yes"), F.count("*").alias("n"))
+
+
+def _limit(score: np.ndarray, yes: np.ndarray, n: np.ndarray, precision: float) -> float:
+    """The lowest score from which on at least ``precision`` of all candidates are personal data."""
+    good = [at for at in np.unique(score) if yes[score >= at].sum() >= precision * n[score >= at].sum()]
+    return float(good[0]) - 1e-9 if good else math.inf
+
+
 def fit_selector(candidates: DataFrame, precision: float = 0.9):
     """Learn which candidates are personal data; returns a function from a candidate to a condition.
 
     Whatever its score, a candidate with a wrong check digit or an impossible address part is none.
-    One of a form that the plain rules never match needs no score.
+    Where the corpus confirms no span that could be rewritten in a disguise, the format alone decides on it.
     """
-    known = F.transform("sure", lambda s: F.struct(s["start"], s["end"], s["kind"]))
-    rows = candidates.select(
-        F.explode(F.transform("maybe", lambda s: F.struct(s.alias("s"), F.array_contains(known, F.struct(s["start"], s["end"], s["kind"])).alias("hit")))).alias("c")
-    )
-    table = rows.where("c.s.judged").groupBy(*[F.col(f"c.s.{f}").alias(f) for f in FEATURES]).agg(F.count_if("c.hit").alias("yes"), F.count("*").alias("n")).collect()
+    table = count_examples(candidates).collect()  # bounded by the number of combinations of features
     if not table:
-        return lambda span: (span["valid"] == 1) & ~span["judged"]
+        return lambda span: (span["valid"] == 1) & (span["disguised"] == 1)
     x = np.array([[r[f] for f in FEATURES] for r in table])
-    yes = np.array([r["yes"] for r in table], float)
-    no = np.array([r["n"] for r in table], float) - yes
-    trees = boost(x, yes, no)
+    yes, n = (np.array([r[c] for r in table], float) for c in ("yes", "n"))
+    apart = np.array([r["apart"] for r in table])
+    learned = ~apart if yes[~apart].any() else np.ones(len(x), bool)
+    trees = boost(x[learned], yes[learned], (n - yes)[learned])
     score = sum(_apply(t, x) for t in trees)
     limits = []
     for kind in range(len(KINDS)):
-        own = np.flatnonzero(x[:, 0] == kind)
-        own = own[np.argsort(-score[own], kind="stable")]
-        right = np.cumsum(yes[own]) / np.maximum(1, np.cumsum(yes[own] + no[own]))
-        good = np.flatnonzero(right >= precision)
-        limits.append(float(score[own[good[-1]]]) - 1e-9 if len(good) else math.inf)
+        for disguised in (0, 1):
+            own = (x[:, 0] == kind) & (x[:, 1] == disguised)
+            if disguised and not yes[own].any():
+                limits.append(-math.inf)
+                continue
+            own &= apart if yes[own & apart].any() else True
+            limits.append(_limit(score[own], yes[own], n[own], precision))
 
     def chosen(span: Column) -> Column:
         total = sum((_as_column(t, span) for t in trees[1:]), _as_column(trees[0], span))
-        limit = F.element_at(F.array(*[F.lit(v) for v in limits]), span["kind"] + 1)
-        return (span["valid"] == 1) & (~span["judged"] | (total >= limit))
+        limit = F.element_at(F.array(*[F.lit(v) for v in limits]), 2 * span["kind"] + span["disguised"] + 1)
+        return (span["valid"] == 1) & (total >= limit)
 
     return chosen
 
@@ -256,7 +299,7 @@ def redact(documents: DataFrame) -> DataFrame:
     Of overlapping spans the first names the replacement, which covers them
     all. ``n_chars``, if present, follows the new text; NULL texts stay NULL.
     """
-    found = stored(find_candidates(documents.select("text")).select("sure", "maybe").where("size(maybe) > 0"), "personal-data")
+    found = stored(find_candidates(documents.select("text")).select("sure", "maybe", "examples", "apart").where("size(maybe) + size(examples) > 0"), "personal-data")
     # The rows travel as one column, so that theirs cannot clash with the columns used here.
     marked = select_spans(find_candidates(documents.select(F.struct("*").alias("row"), "text")), fit_selector(found))
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
