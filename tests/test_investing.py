@@ -12,6 +12,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tickerlake import jobs
+from tickerlake.plans import investing
 from tickerlake.schemas import COMPANY_PROFILES
 from tickerlake.sinks.publishing import open_published
 from tickerlake.sources.landed import parse_profiles
@@ -111,6 +112,19 @@ def test_holding_period_odds(spark, market):
     _same({(r[0], r[1]): tuple(r)[2:] for r in jobs.holding_period_odds(spark, folder).collect()}, want)
 
 
+@pytest.mark.parametrize("plan", ["savings_plan"])
+def test_a_larger_market_has_more_tasks(spark, monkeypatch, plan):
+    bars = [(dt.date(2022, 1, 3) + dt.timedelta(3 * i), f"T{t}", 10.0 + (i * t) % 7, None) for t in range(60) for i in range(20)]
+    rates = [(dt.date(2022, 1, 3) + dt.timedelta(3 * i), "CDI", None, 0.001) for i in range(20)]
+    prices = spark.createDataFrame(bars + rates, "date date, ticker string, close double, daily_variation double")
+    dividends = spark.createDataFrame([("T1", dt.date(2022, 1, 20), 1)], "ticker string, date date, amount int")
+    run = lambda: getattr(investing, plan)(prices, *([dividends] if plan == "savings_plan" else []))
+    want = sorted(run().collect())
+    monkeypatch.setattr(investing, "ROWS_PER_TASK", 50, raising=False)
+    assert run().rdd.getNumPartitions() >= len(bars) // 50
+    assert sorted(run().collect()) == want and len(want) >= 60
+
+
 def _broken(bar):
     known = lambda v: None if v is None or math.isnan(v) else v
     o, h, l, c, v = (known(bar[x]) for x in ("Open", "High", "Low", "Close", "Volume"))

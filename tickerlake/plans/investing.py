@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 from tickerlake.sources.landed import BENCHMARK_TICKER
 
 
+#: A task that follows tickers through time gets about so many rows.
+ROWS_PER_TASK = 100_000
+
+
+def _by_ticker(rows: DataFrame) -> DataFrame:
+    """Bring each ticker's rows together, in a number of tasks that grows with the rows.
+
+    Such a task sorts its rows more than once. So its memory depends on
+    ``ROWS_PER_TASK``, not on the size of the market. The rows are counted first.
+    """
+    return rows.repartition(1 + rows.count() // ROWS_PER_TASK, "ticker")
+
+
 def _up_to_here(*order):
     return Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -77,7 +90,7 @@ def savings_plan(prices: DataFrame, dividends: DataFrame, deposit: float = 100.0
     """
     closes = _closes(prices, benchmark).withColumn("amount", F.lit(None).cast("double"))
     paid = dividends.where("amount IS NOT NULL").groupBy("ticker", "date").agg(F.sum("amount").cast("double").alias("amount"))
-    events = closes.unionByName(paid.withColumn("close", F.lit(None).cast("double")))
+    events = _by_ticker(closes.unionByName(paid.withColumn("close", F.lit(None).cast("double"))))
     # Backwards in time, the last close seen is the next one to trade at; on the same day the close comes first.
     later = Window.partitionBy("ticker").orderBy(F.desc("date"), F.col("close").isNull())
     bar = F.when(F.col("close").isNotNull(), F.struct("date", "close"))
