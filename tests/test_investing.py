@@ -112,7 +112,7 @@ def test_holding_period_odds(spark, market):
     _same({(r[0], r[1]): tuple(r)[2:] for r in jobs.holding_period_odds(spark, folder).collect()}, want)
 
 
-@pytest.mark.parametrize("plan", ["savings_plan"])
+@pytest.mark.parametrize("plan", ["savings_plan", "holding_period_odds"])
 def test_a_larger_market_has_more_tasks(spark, monkeypatch, plan):
     bars = [(dt.date(2022, 1, 3) + dt.timedelta(3 * i), f"T{t}", 10.0 + (i * t) % 7, None) for t in range(60) for i in range(20)]
     rates = [(dt.date(2022, 1, 3) + dt.timedelta(3 * i), "CDI", None, 0.001) for i in range(20)]

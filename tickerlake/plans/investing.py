@@ -121,7 +121,7 @@ def holding_period_odds(prices: DataFrame, months: Sequence[int] = (1, 6, 12, 24
     usable close up to the day it is due, and counts only if the asset still
     trades on that day or later.
     """
-    closes = _closes(prices, benchmark).join(F.broadcast(benchmark_growth(prices, benchmark)), "date")
+    closes = _by_ticker(_closes(prices, benchmark)).join(F.broadcast(benchmark_growth(prices, benchmark)), "date")
     traded = closes.select("ticker", "date", F.struct("close", "growth").alias("bar"), F.max("date").over(Window.partitionBy("ticker")).alias("last_date"))
     # Each close appears on its own day (0 months) and on the days its periods are due.
     points = traded.select("ticker", "date", "bar", "last_date", F.explode(F.array(*map(F.lit, (0, *months)))).alias("months"))
