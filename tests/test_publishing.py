@@ -14,6 +14,7 @@ from tests.conftest import data_dir
 from tickerlake import jobs
 from tickerlake.plans import duckdb_sql as ref
 from tickerlake.sinks import Publication, SchemaViolation, compare_releases, compare_rows, open_published, publish
+from tickerlake.sinks.publishing import differing_parts
 from tickerlake.sinks.releases import latest_release
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType(), False, {"comment": "The key"}), T.StructField("v", T.DoubleType()), T.StructField("y", T.LongType(), True, {"comment": "The year"})])
@@ -93,6 +94,24 @@ def test_a_release_replaces_whole_tables_and_keeps_the_one_before(spark, tmp_pat
         open_published(spark, place, "b")
 
 
+def test_only_parts_that_differ_are_compared_row_by_row(spark):
+    rows = [(k, float(k), y) for k in range(5000) for y in (2022, 2023)]
+    changed = {(7, 2022): (7, None, 2022), (8, 2023): (8, 8.5, 2023)}
+    old = spark.createDataFrame(rows, "k long, v double, y long")
+    new = spark.createDataFrame([changed.get((k, y), (k, v, y)) for k, v, y in rows if k != 9] + [(5000, 1.0, 2023)], old.schema)
+    parts = differing_parts(old, new, ["k", "y"], within=["y"])
+    assert all(0 < part.count() < 100 for part in parts)
+    found = sorted((r.k, r.y, r.change) for r in compare_rows(*parts, ["k", "y"]).collect())
+    assert found == [(7, 2022, "changed"), (8, 2023, "changed"), (9, 2022, "removed"), (9, 2023, "removed"), (5000, 2023, "added")]
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark, tmp_path):
+    declared = T.StructType([T.StructField("k", T.LongType(), False), T.StructField("a", T.DoubleType()), T.StructField("b", T.DoubleType())])
+    for row in [(1, 5.0, None), (1, None, 5.0)]:
+        publish(spark, f"{tmp_path}/p", {"t": Publication(spark.createDataFrame([row], "k long, a double, b double"), declared)})
+    assert [(r.k, r.change) for r in compare_releases(spark, f"{tmp_path}/p", "t", ["k"]).collect()] == [(1, "changed")]
+
+
 def test_doubles_are_compared_with_a_tolerance(spark):
     pairs = [(1.0, 1.0 + 1e-10), (1e12, 1e12 + 100), (1.0, 1.1), (float("inf"), 1.0), (float("inf"), float("inf")), (None, None), (0.0, None), (float("-inf"), float("inf"))]
     old = spark.createDataFrame([(i, a) for i, (a, _) in enumerate(pairs)], "k long, v double")

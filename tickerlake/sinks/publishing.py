@@ -23,6 +23,10 @@ from tickerlake.sinks.releases import add_release, latest_release, published_tab
 from tickerlake.sinks.tables import SchemaViolation, structural_violations, violation_error
 
 
+#: Releases are compared by the digests of so many groups of keys.
+PARTS = 1024
+
+
 @dataclass(frozen=True)
 class Publication:
     """A table to publish: its rows, its declared schema and the columns whose values get folders of their own."""
@@ -105,12 +109,40 @@ def compare_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance:
     )
 
 
+def differing_parts(old: DataFrame, new: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the parts in which they hold exactly the same rows.
+
+    A part is one of ``PARTS`` groups of the first key's values, divided by the
+    columns ``within``: these have few values, and rows of equal keys agree on
+    them. Parts are compared by 128-bit digests, so that only these are exchanged.
+    """
+    # A hash passes over NULLs; the flags tell in which columns they are.
+    cells = [*old.columns, *[F.isnull(c) for c in old.columns]]
+    part = F.xxhash64(F.pmod(F.xxhash64(keys[0]), F.lit(PARTS)), *within)
+    digest = F.struct(F.bit_xor(F.xxhash64(*cells)), F.bit_xor(F.xxhash64(F.lit(1), *cells)))
+    before, after = (t.groupBy(part.alias("_part")).agg(digest.alias(side)) for t, side in ((old, "before"), (new, "after")))
+    differing = F.broadcast(before.join(after, "_part", "full_outer").where(~F.col("before").eqNullSafe(F.col("after"))).select("_part"))
+    return tuple(t.join(differing, part == F.col("_part"), "left_semi") for t in (old, new))
+
+
 def compare_releases(
-    spark: SparkSession, place: str, name: str, keys: Sequence[str], old: int | None = None, new: int | None = None
+    spark: SparkSession,
+    place: str,
+    name: str,
+    keys: Sequence[str],
+    old: int | None = None,
+    new: int | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """``compare_rows`` of a published table between two releases, by default the last two."""
+    """``compare_rows`` of a published table between two releases, by default the last two.
+
+    Only ``differing_parts`` are compared row by row. Changes often lie close
+    together, as in the latest months; columns ``within`` which they do keep
+    these parts small.
+    """
     new = latest_release(spark, place) if new is None else new
-    return compare_rows(open_published(spark, place, name, new - 1 if old is None else old), open_published(spark, place, name, new), keys)
+    releases = (open_published(spark, place, name, release) for release in (new - 1 if old is None else old, new))
+    return compare_rows(*differing_parts(*releases, keys, within), keys)
 
 
 def describe_published(spark: SparkSession, place: str, names: Sequence[str]) -> DataFrame:
