@@ -207,6 +207,41 @@ def test_repeated_passages_are_found_wherever_they_start(spark):
         assert texts[1][r.kept_start :].split()[:60] == passage
 
 
+def test_passages_of_edited_copies_are_those_of_a_comparison_of_all_windows(spark):
+    rng = random.Random(11)
+    size, base, texts = repeated_lines.PASSAGE, sentence(rng, 300), {}
+    for i in range(12):
+        copy = list(base[rng.randint(0, 60) :])
+        for at in rng.sample(range(len(copy)), i % 4):
+            copy[at] = f"edit{i}"
+        texts[i] = copy + base[:90] * (i % 3)
+    first, expected = {}, []
+    for i, words in texts.items():
+        for at in range(len(words) - size + 1):
+            kept, begin = first.setdefault(tuple(words[at : at + size]), (i, at))
+            if kept != i or at >= begin + size:
+                expected.append((i, kept, at - begin, at))
+    found = set()
+    for r in repeated_lines.repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")).collect():
+        at, begin = " ".join(texts[r.doc_id])[: r.start].count(" "), " ".join(texts[r.kept_doc_id])[: r.kept_start].count(" ")
+        assert " ".join(texts[r.doc_id])[r.start : r.end].split() == texts[r.kept_doc_id][begin : begin + r.n_words]
+        found |= {(r.doc_id, r.kept_doc_id, at - begin, at + k) for k in range(r.n_words - size + 1)}
+    assert found == set(expected)
+
+
+def test_copies_are_not_compared_window_by_window(spark, monkeypatch):
+    text, rows, stored = " ".join(sentence(random.Random(12), 400)), [], repeated_lines.stored
+
+    def counted(df, *place):
+        rows.append((out := stored(df, *place)).count())
+        return out
+
+    monkeypatch.setattr(repeated_lines, "stored", counted)
+    found = repeated_lines.repeated_passages(spark.createDataFrame([(i, text) for i in range(50)], "doc_id long, text string"))
+    assert [(r.n_words, r.kept_doc_id) for r in found.collect()] == [(400, 0)] * 49
+    assert sum(rows) < 50 * 400 / 2
+
+
 def test_vectors_link_as_in_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(60, 16))
