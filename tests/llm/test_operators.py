@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -242,6 +243,16 @@ def test_copies_are_not_compared_window_by_window(spark, monkeypatch):
     assert sum(rows) < 50 * 400 / 2
 
 
+def test_ngrams_leave_a_task_in_small_batches():
+    rng = random.Random(13)
+    texts = [" ".join(sentence(rng, 1000)).encode() for _ in range(600)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(600)), "text": texts})
+    whole = list(near_duplicates._full_sets(5)(iter([batch])))
+    assert max(len(b.column("grams").flatten()) for b in whole) < 110_000
+    expected = [g.view(np.int64).tolist() for g in near_duplicates.ngram_sets(texts, 5)]
+    assert [g for b in whole for g in b.column("grams").to_pylist()] == expected
+
+
 def test_vectors_link_as_in_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(60, 16))
