@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -165,6 +166,31 @@ def test_lexicon_finds_its_words_alone(tmp_path):
     assert (found[6:] == -1).all()
 
 
+def test_memory_of_token_tasks_does_not_grow_with_rare_words(tmp_path, monkeypatch):
+    def batches(n_texts):
+        for i in range(n_texts):
+            words = [b"%08d" % w for w in range(10_000 * i, 10_000 * (i + 1))]
+            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([b" ".join([*words, *[b"the"] * 100])])], ["doc_id", "text"])
+
+    def peak_mb(task, rows):
+        tracemalloc.start()
+        out = [r for b in task(rows) for r in b.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1] / 1e6
+        tracemalloc.stop()
+        return out, peak
+
+    found, peak = peak_mb(tokens._frequent(2e-6), (b.select(["text"]) for b in batches(60)))
+    assert {r["word"]: r["n"] for r in found}[b"the"] == 6_000
+    assert peak < 50
+
+    monkeypatch.setattr(tokens.SparkFiles, "get", lambda path: path)
+    tokens.Lexicon.compile({b"the": [1]}).save(f"{tmp_path}/l.npy")
+    whole = pa.Table.from_batches(batches(25)).combine_chunks().to_batches()
+    found, peak = peak_mb(tokens._encode(f"{tmp_path}/l.npy", jobs.word_tokenizer()), whole)
+    assert [r["doc_id"] for r in found] == list(range(25))
+    assert peak < 50
+
+
 def test_mix_comes_near_its_targets(documents, nothing):
     rows = mixing.mix_sources(documents).collect()
     for source in (None, "a", "b"):
